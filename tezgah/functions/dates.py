@@ -44,5 +44,14 @@ def order_time(col: str = "order_date") -> Column:
 def valid_day(col: str = "order_date") -> Column:
     """True when the first ten characters are a real calendar date ``yyyy-MM-dd``."""
     day = day_of(col)
-    parsed = F.try_to_date(day, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(day, "yyyy-MM-dd")
     return F.coalesce(day.rlike(r"^\d{4}-\d{2}-\d{2}$") & parsed.isNotNull(), F.lit(False))
+
+
+# The same parse as :func:`order_time`, as a DuckDB expression over ``order_date``;
+# the reference SQL of the queries uses it.
+ORDER_TIME_SQL = r"""CASE WHEN regexp_full_match(order_date,
+    '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2})?')
+  THEN try_cast(replace(order_date, 'T', ' ')
+       || CASE WHEN regexp_matches(order_date, '[+-]\d{2}:\d{2}$') THEN '' ELSE '+00:00' END
+       AS TIMESTAMPTZ) END"""

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tezgah.operators import enrich, prices, sales
+from tezgah.operators import catalogue, enrich, feed, prices, quality, reports, sales
+from tezgah.sources import feed as feed_source
 from tezgah.sources import tables
 
 
@@ -93,3 +94,89 @@ def price_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_range(spark: SparkSession, folder: str) -> DataFrame:
     return prices.product_price_range(*_inputs(spark, folder))
+
+
+def _catalogue_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tables.products(spark, folder), tables.product_updates(spark, folder)
+
+
+def brand_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.brand_sales(*_inputs(spark, folder))
+
+
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_sales(*_inputs(spark, folder))
+
+
+def location_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.location_sales(tables.order_lines(spark, folder))
+
+
+def seller_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_sales(tables.order_lines(spark, folder))
+
+
+def top_products_per_location(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_products_per_location(tables.order_lines(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_products_per_category(*_inputs(spark, folder))
+
+
+def daily_net_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_net_sales(tables.order_lines(spark, folder))
+
+
+def cancellation_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancellation_return_rates(*_inputs(spark, folder))
+
+
+def daily_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_product_sales(*_inputs(spark, folder))
+
+
+def product_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_status_counts(*_inputs(spark, folder))
+
+
+def catalogue_history(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.catalogue_history(tables.product_updates(spark, folder))
+
+
+def enrich_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.enrich_orders_as_of(
+        tables.order_lines(spark, folder), *_catalogue_inputs(spark, folder)
+    )
+
+
+def duplicate_catalogue_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.duplicate_catalogue_keys(tables.products(spark, folder))
+
+
+def validate_products(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.validate_products(tables.products(spark, folder))
+
+
+def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_order_lines(*_inputs(spark, folder))
+
+
+def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_order_lines(tables.order_lines(spark, folder))
+
+
+def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_source.read_order_lines(tables.order_feed(spark, folder))
+
+
+def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_source.quarantine_feed_records(tables.order_feed(spark, folder))
+
+
+def feed_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_file_report(tables.order_feed(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.late_arrivals(tables.order_feed(spark, folder))
