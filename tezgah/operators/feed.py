@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tezgah.functions import dates
-from tezgah.sources.feed import with_parsed_payload
+from tezgah.sources.feed import FEED_FIELDS_SQL, FEED_PARSED_SQL, with_parsed_payload
 
 DEFAULT_LATE_HOURS = 24.0
 
@@ -81,34 +81,6 @@ def _lines_with_arrival(feed: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over ``order_feed``.
-FEED_PARSED_SQL = """
-SELECT *,
-  CASE WHEN payload IS NULL OR regexp_full_match(payload, '\\s*') THEN 'empty'
-       WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'malformed' END AS reason
-FROM order_feed
-"""
-
-_FIELDS_SQL = """
-  CASE WHEN reason IS NULL THEN json_extract_string(payload, '$.customer_id') END AS customer_id,
-  CASE WHEN reason IS NULL THEN json_extract_string(payload, '$.location') END AS location,
-  CASE WHEN reason IS NULL THEN json_extract_string(payload, '$.seller_id') END AS seller_id,
-  CASE WHEN reason IS NULL THEN json_extract_string(payload, '$.order_date') END AS order_date,
-  CASE WHEN reason IS NULL THEN json_extract_string(payload, '$.order_id') END AS order_id,
-  CASE WHEN reason IS NULL AND json_type(payload, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER')
-       THEN CAST(json_extract(payload, '$.price') AS DOUBLE) END AS price,
-  CASE WHEN reason IS NULL THEN json_extract_string(payload, '$.product_id') END AS product_id,
-  CASE WHEN reason IS NULL THEN json_extract_string(payload, '$.status') END AS status"""
-
-READ_ORDER_LINES_SQL = f"""
-SELECT record_id, {_FIELDS_SQL}
-FROM ({FEED_PARSED_SQL}) WHERE reason IS NULL OR reason <> 'empty'
-"""
-
-QUARANTINE_FEED_RECORDS_SQL = f"""
-SELECT record_id, source_file, received_at, payload, reason
-FROM ({FEED_PARSED_SQL}) WHERE reason IS NOT NULL
-"""
-
 FEED_FILE_REPORT_SQL = f"""
 WITH p AS ({FEED_PARSED_SQL}),
 r AS (SELECT *, record_id > min(record_id) OVER (PARTITION BY payload) AS again
@@ -120,7 +92,7 @@ FROM p GROUP BY p.source_file
 """
 
 LATE_ARRIVALS_SQL = f"""
-WITH l AS (SELECT record_id, received_at, {_FIELDS_SQL} FROM ({FEED_PARSED_SQL}) WHERE reason IS NULL),
+WITH l AS (SELECT record_id, received_at, {FEED_FIELDS_SQL} FROM ({FEED_PARSED_SQL}) WHERE reason IS NULL),
 t AS (SELECT *, {dates.ORDER_TIME_SQL} AS order_time FROM l)
 SELECT record_id, order_id, product_id, order_time, received_at,
        (epoch_us(received_at) - epoch_us(order_time)) / 3.6e9 AS delay_hours

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tezgah.operators import catalogue, enrich, feed, prices, quality, reports, sales
+from tezgah.plans import jobs
+from tezgah.session import work_folder
 from tezgah.sources import feed as feed_source
 from tezgah.sources import tables
 
@@ -180,3 +182,37 @@ def feed_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_arrivals(tables.order_feed(spark, folder))
+
+
+def sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the sales-summary job on the folder's tables into a new work folder."""
+    return jobs.sales_summary_job(
+        spark,
+        tables.table_path(folder, "order_lines"),
+        tables.table_path(folder, "products"),
+        work_folder(spark, "sales-summary"),
+        input_format="parquet",
+    )
+
+
+def enriched_orders_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the enriched order lines of the folder's tables into a new work folder."""
+    return jobs.enriched_orders_export(
+        spark,
+        tables.table_path(folder, "order_lines"),
+        tables.table_path(folder, "products"),
+        work_folder(spark, "enriched-orders"),
+        input_format="parquet",
+    )
+
+
+def price_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the price-changes job on the folder's tables into new work folders."""
+    return jobs.price_changes_job(
+        spark,
+        tables.table_path(folder, "order_lines"),
+        tables.table_path(folder, "products"),
+        work_folder(spark, "enriched-orders"),
+        work_folder(spark, "price-changes"),
+        input_format="parquet",
+    )
