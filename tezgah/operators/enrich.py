@@ -41,10 +41,13 @@ def in_catalogue(lines: DataFrame, products: DataFrame, key: str = "product_id")
     return lines.join(keys, lines[key] == keys["productid"], "left_semi")
 
 
-def enrich_orders(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_orders(
+    order_lines: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Each order line with the brand, category and name of every matching catalogue row.
 
-    Values pass through unchanged; columns follow :data:`schemas.ENRICHED_COLUMNS`.
+    Values pass through unchanged; columns follow :data:`schemas.ENRICHED_COLUMNS`,
+    after any extra line columns named in ``keep`` (for example a record id).
     Spark chooses the join: a broadcast of the catalogue when its measured size is
     under the broadcast threshold, otherwise a sort-merge join whose skewed partitions
     (a hot product) adaptive execution splits.
@@ -53,7 +56,7 @@ def enrich_orders(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     joined = order_lines.join(
         catalogue, order_lines["product_id"] == catalogue["productid"], "inner"
     )
-    return joined.select(*[F.col(c) for c in schemas.ENRICHED_COLUMNS])
+    return joined.select(*[F.col(c) for c in (*keep, *schemas.ENRICHED_COLUMNS)])
 
 
 def orphan_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:

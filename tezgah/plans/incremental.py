@@ -1,0 +1,181 @@
+"""Keeping stored result tables current as order lines arrive in batches.
+
+Each batch is first written to a *line store*: ``<root>/lines/batch_id=<n>/bucket=<b>``,
+where the bucket is a hash of the product id.  Results that depend on a product's whole
+history (price changes, the sales summary, daily series) are then recomputed for the
+buckets the batch touched only, from every stored line of those buckets, and written
+over those buckets' partitions of the result table with dynamic partition overwrite.
+
+Why this shape:
+
+- Late lines are handled by construction: a bucket's result is recomputed from all its
+  lines, so a late line revises the labels and figures that follow it.
+- Rerunning a batch after a stop is harmless: the batch's store folder is overwritten
+  with the same rows and the same buckets are recomputed to the same result.
+- Work per batch is bounded by the touched buckets, not by the whole history, and the
+  recomputation itself is an ordinary parallel Spark plan.
+- Every touched bucket gets one marker row, so a bucket whose result became empty is
+  still overwritten; readers drop the markers.
+
+The store lives on the shared folder given by the caller (on a cluster, below
+``spark.checkpoint.dir``), so executors can be lost without losing state.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tezgah import schemas
+from tezgah.operators import prices, reports, sales
+
+DEFAULT_BUCKETS = 64
+_MARKER = "_tz_marker"
+
+
+def product_bucket(buckets: int, col: str = "product_id") -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+class LineStore:
+    """Order lines of all batches so far, partitioned by batch and product bucket."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = os.path.join(root, "lines")
+        self.buckets = buckets
+        self._schema = StructType(
+            [
+                *schemas.ORDER_LINES.fields,
+                StructField("batch_id", IntegerType(), True),
+                StructField("bucket", IntegerType(), True),
+            ]
+        )
+
+    def write_batch(self, lines: DataFrame, batch_id: int) -> list[int]:
+        """Store one batch (replacing an earlier run of it); return the touched buckets."""
+        with_bucket = lines.withColumn("bucket", product_bucket(self.buckets))
+        with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(self.path, f"batch_id={batch_id}")
+        )
+        stored = self.spark.read.parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        # At most ``buckets`` small integers come back to the driver.
+        return sorted(r.bucket for r in stored.select("bucket").distinct().collect())
+
+    def read(self, buckets: Sequence[int], up_to_batch: int) -> DataFrame:
+        """Lines of the given buckets from batches up to ``up_to_batch``; the partition
+        filters prune the scan to those folders."""
+        stored = self.spark.read.schema(self._schema).parquet(self.path)
+        return stored.where(
+            F.col("bucket").isin(list(buckets)) & (F.col("batch_id") <= F.lit(up_to_batch))
+        )
+
+
+class BucketedResult:
+    """A result table partitioned by product bucket and replaced bucket by bucket."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
+        self.spark = spark
+        self.path = path
+        self.columns = list(columns)
+
+    def replace(self, rows: DataFrame, buckets: Sequence[int], bucket_count: int) -> None:
+        data = rows.select(
+            *self.columns, product_bucket(bucket_count).alias("bucket"), F.lit(False).alias(_MARKER)
+        )
+        markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
+            *[F.lit(None).cast(t).alias(c) for c, t in rows.select(*self.columns).dtypes],
+            "bucket",
+            F.lit(True).alias(_MARKER),
+        )
+        (
+            data.unionByName(markers)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(self.path)
+        )
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).where(~F.col(_MARKER)).select(*self.columns)
+
+
+class IncrementalTable:
+    """One stored result kept current over a line store.
+
+    ``compute(lines, products)`` must give, for any set of whole product histories,
+    the result rows of those products; results of different buckets never mix.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        compute: Callable[[DataFrame, DataFrame], DataFrame],
+        columns: Sequence[str],
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        self.compute = compute
+        self.buckets = buckets
+        self.result = BucketedResult(spark, os.path.join(root, name), columns)
+
+    def refresh(
+        self, store: LineStore, products: DataFrame, touched: Sequence[int], batch_id: int
+    ) -> None:
+        if not touched:
+            return
+        lines = store.read(touched, batch_id).select(*schemas.ORDER_LINE_FIELDS)
+        self.result.replace(self.compute(lines, products), touched, self.buckets)
+
+    def read(self) -> DataFrame:
+        return self.result.read()
+
+
+def price_changes_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
+    return IncrementalTable(
+        spark, root, "price_changes", prices.price_changes, schemas.PRICE_CHANGE_COLUMNS, buckets
+    )
+
+
+def product_summary_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
+    return IncrementalTable(
+        spark, root, "product_summary", sales.product_summary, schemas.SUMMARY_COLUMNS, buckets
+    )
+
+
+def daily_sales_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
+    return IncrementalTable(
+        spark,
+        root,
+        "daily_product_sales",
+        reports.daily_product_sales,
+        ("product_id", "day", "units", "money"),
+        buckets,
+    )
+
+
+class IncrementalPipeline:
+    """Apply order-line batches, in load order, to a line store and its result tables."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        products: DataFrame,
+        tables: Sequence[IncrementalTable],
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        self.store = LineStore(spark, root, buckets)
+        self.products = products
+        self.tables = list(tables)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch; safe to rerun for the same ``batch_id`` after a stop."""
+        touched = self.store.write_batch(batch.select(*schemas.ORDER_LINE_FIELDS), batch_id)
+        for table in self.tables:
+            table.refresh(self.store, self.products, touched, batch_id)
