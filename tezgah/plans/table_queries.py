@@ -11,8 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tezgah.operators import catalogue, enrich, feed, prices, quality, reports, sales
-from tezgah.plans import jobs
+from tezgah.operators import (
+    approx,
+    catalogue,
+    copurchase,
+    enrich,
+    feed,
+    forecast,
+    prices,
+    quality,
+    reports,
+    sales,
+)
+from tezgah.plans import catalogue_versions, jobs
 from tezgah.session import work_folder
 from tezgah.sources import feed as feed_source
 from tezgah.sources import tables
@@ -216,3 +227,32 @@ def price_changes_job(spark: SparkSession, folder: str) -> DataFrame:
         work_folder(spark, "price-changes"),
         input_format="parquet",
     )
+
+
+def catalogue_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the change log to the catalogue snapshot and publish it as a new version."""
+    root = work_folder(spark, "catalogue")
+    version = catalogue_versions.apply_change_log(
+        spark, root, tables.product_updates(spark, folder), tables.products(spark, folder)
+    )
+    return catalogue_versions.read_catalogue(spark, root, version)
+
+
+def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_buyers(*_inputs(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_price_quantiles(*_inputs(spark, folder))
+
+
+def co_purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return copurchase.co_purchase_pairs(tables.order_lines(spark, folder))
+
+
+def co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    return copurchase.co_purchase_components(tables.order_lines(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_forecast(*_inputs(spark, folder))
