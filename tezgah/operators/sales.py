@@ -182,21 +182,92 @@ def top_selling_location(
     return with_copies(top, products).select("product_id", "top_selling_location")
 
 
-def product_summary(
-    order_lines: DataFrame, products: DataFrame, days: int = DEFAULT_DAYS
-) -> DataFrame:
-    """One row per product sold (a joined Created line with a non-null date): net and
-    gross sales, recent daily average and top selling location.
-
-    The order lines are scanned and shuffled once; the four figures come from the same
-    per-``(product, day, location)`` aggregate.
+# grouping_id() of the three grouping sets over (product_id, day, location).
+_BY_PRODUCT = 3
+_BY_DAY = 1
+_BY_LOCATION = 2
+
+
+def product_figures(order_lines: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Per product id (before the catalogue join): the six status totals, the recent
+    daily average (null without a dated Created line) and the top location with a flag
+    telling whether the product has a Created line at all.
+
+    One scan of the order lines feeds one aggregation over three grouping sets --
+    per product, per (product, day) and per (product, location) -- with partial
+    aggregation before its shuffle.  One window pass ranks days and locations within
+    each product, and a last aggregation folds the three kinds of rows into one row
+    per product.  No branch of the plan reads the fact table twice.
     """
-    facts = line_facts(order_lines)
-    totals = _status_totals(facts)
-    averages = _recent_averages(facts, days)
-    top = _top_locations(facts)
-    combined = totals.join(averages, "product_id").join(top, "product_id")
-    return with_copies(combined, products).select(
+    sets = (
+        order_lines.where(F.col("product_id").isNotNull())
+        .withColumn("day", dates.day_of())
+        .groupingSets(
+            [["product_id"], ["product_id", "day"], ["product_id", "location"]],
+            "product_id",
+            "day",
+            "location",
+        )
+        .agg(*st.status_measures(), F.grouping_id().alias("_tz_set"))
+    )
+    kind = F.col("_tz_set")
+    useful = (
+        (kind == _BY_PRODUCT)
+        | ((kind == _BY_DAY) & F.col("day").isNotNull() & (F.col("created_units") > 0))
+        | ((kind == _BY_LOCATION) & (F.col("created_units") > 0))
+    )
+    per_set = Window.partitionBy("product_id", "_tz_set")
+    ranked = (
+        sets.where(useful)
+        .withColumn("_tz_day_rank", F.row_number().over(per_set.orderBy(F.col("day").desc())))
+        .withColumn(
+            "_tz_location_rank",
+            F.row_number().over(
+                per_set.orderBy(F.col("created_units").desc(), F.col("location").asc_nulls_last())
+            ),
+        )
+    )
+    recent = (kind == _BY_DAY) & (F.col("_tz_day_rank") <= days)
+    top = (kind == _BY_LOCATION) & (F.col("_tz_location_rank") == 1)
+    totals = [
+        F.max(F.when(kind == _BY_PRODUCT, F.col(c))).alias(c)
+        for c in (
+            "created_units",
+            "cancelled_units",
+            "returned_units",
+            "created_money",
+            "cancelled_money",
+            "returned_money",
+        )
+    ]
+    return ranked.groupBy("product_id").agg(
+        *totals,
+        (
+            F.sum(F.when(recent, F.col("created_units")))
+            / F.count(F.when(recent, F.lit(1)))
+        ).alias("_tz_avg"),
+        F.max(F.when(top, F.struct(F.col("location").alias("v")))).alias("_tz_top"),
+    ).select(
+        "product_id",
+        *[
+            F.col(c)
+            for c in (
+                "created_units",
+                "cancelled_units",
+                "returned_units",
+                "created_money",
+                "cancelled_money",
+                "returned_money",
+                "_tz_avg",
+            )
+        ],
+        F.col("_tz_top.v").alias("top_selling_location"),
+        F.col("_tz_top").isNotNull().alias("_tz_sold"),
+    )
+
+
+def _summary_columns(days: int) -> list:
+    return [
         "product_id",
         _scaled(st.net_units()).alias("net_sales_amount"),
         _scaled(st.net_money()).alias("net_sales_price"),
@@ -204,7 +275,22 @@ def product_summary(
         _scaled(F.col("created_money")).alias("gross_sales_price"),
         _scaled(F.col("_tz_avg")).alias(schemas.average_column(days)),
         "top_selling_location",
+    ]
+
+
+def product_summary(
+    order_lines: DataFrame, products: DataFrame, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """One row per product sold (a joined Created line with a non-null date): net and
+    gross sales, recent daily average and top selling location.
+
+    All four figures come from :func:`product_figures`, one pass over the order lines;
+    the catalogue joins the per-product result only.
+    """
+    figures = product_figures(order_lines, days).where(
+        F.col("_tz_avg").isNotNull() & F.col("_tz_sold")
     )
+    return with_copies(figures, products).select(*_summary_columns(days))
 
 
 def full_product_summary(
@@ -215,20 +301,13 @@ def full_product_summary(
     Without joined lines a product gets 0 units and 0.0 money; without a dated Created
     line a null average; without a Created line a null location.
     """
-    facts = line_facts(order_lines)
-    totals = _status_totals(facts)
-    averages = _recent_averages(facts, days)
-    top = _top_locations(facts)
+    figures = product_figures(order_lines, days)
     keys = (
         products.where(F.col("productid").isNotNull())
         .groupBy(F.col("productid").alias("product_id"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    combined = (
-        keys.join(totals, "product_id", "left")
-        .join(averages, "product_id", "left")
-        .join(top, "product_id", "left")
-    )
+    combined = keys.join(figures, "product_id", "left")
     sold = F.col("created_units").isNotNull()
     return combined.select(
         "product_id",
