@@ -58,13 +58,15 @@ class LineStore:
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> list[int]:
         """Store one batch (replacing an earlier run of it); return the touched buckets."""
-        with_bucket = lines.withColumn("bucket", product_bucket(self.buckets))
-        with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(
-            os.path.join(self.path, f"batch_id={batch_id}")
-        )
-        stored = self.spark.read.parquet(os.path.join(self.path, f"batch_id={batch_id}"))
-        # At most ``buckets`` small integers come back to the driver.
-        return sorted(r.bucket for r in stored.select("bucket").distinct().collect())
+        with_bucket = lines.withColumn("bucket", product_bucket(self.buckets)).persist()
+        try:
+            with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(
+                os.path.join(self.path, f"batch_id={batch_id}")
+            )
+            # At most ``buckets`` small integers come back to the driver.
+            return sorted(r.bucket for r in with_bucket.select("bucket").distinct().collect())
+        finally:
+            with_bucket.unpersist()
 
     def read(self, buckets: Sequence[int], up_to_batch: int) -> DataFrame:
         """Lines of the given buckets from batches up to ``up_to_batch``; the partition

@@ -256,3 +256,15 @@ def co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(*_inputs(spark, folder))
+
+
+def enriched_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the enriched order lines as one CSV file into a new work folder."""
+    return jobs.enriched_orders_export(
+        spark,
+        tables.table_path(folder, "order_lines"),
+        tables.table_path(folder, "products"),
+        work_folder(spark, "enriched-orders-single"),
+        input_format="parquet",
+        single_file=True,
+    )

@@ -154,9 +154,9 @@ class FeedPipeline:
         lines = written.select(*CLEAN_COLUMNS)
         if "enriched" in self.outputs:
             enriched_batch = enrich.enrich_orders(lines, self.products, keep=("record_id",))
-            enriched_batch.select(
-                "record_id", *schemas.ORDER_LINE_FIELDS, *schemas.CATALOGUE_ATTRIBUTES
-            ).write.mode("overwrite").parquet(os.path.join(self.enriched_path, f"batch_id={batch_id}"))
+            enriched_batch.write.mode("overwrite").parquet(
+                os.path.join(self.enriched_path, f"batch_id={batch_id}")
+            )
         if self.tables:
             touched = self.store.write_batch(lines.select(*schemas.ORDER_LINE_FIELDS), batch_id)
             for table in self.tables.values():
