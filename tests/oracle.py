@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB running reference SQL over the same Parquet tables."""
+"""Comparing a Spark result with DuckDB running expected-result SQL over the same Parquet tables."""
 
 import datetime
 import math

@@ -49,7 +49,7 @@ def valid_day(col: str = "order_date") -> Column:
 
 
 # The same parse as :func:`order_time`, as a DuckDB expression over ``order_date``;
-# the reference SQL of the queries uses it.
+# the expected-result SQL of the queries uses it.
 ORDER_TIME_SQL = r"""CASE WHEN regexp_full_match(order_date,
     '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2})?')
   THEN try_cast(replace(order_date, 'T', ' ')

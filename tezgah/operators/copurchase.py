@@ -45,9 +45,9 @@ def co_purchase_components(order_lines: DataFrame) -> DataFrame:
 
     Each product's component is the smallest product id reachable from it.  Labels
     spread by alternating minimum aggregations (product to order, order to product)
-    until no label changes; each round's labels are checkpointed to the session's
-    checkpoint folder, so the plan does not grow with the number of rounds and a lost
-    executor only repeats the current round.
+    until no label changes; each iteration's labels are checkpointed to the session's
+    checkpoint folder, so the plan does not grow with the number of iterations and a lost
+    executor only repeats the current iteration.
     """
     edges = baskets(order_lines).checkpoint()
     labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint()
@@ -79,7 +79,7 @@ def co_purchase_components(order_lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``order_lines``.
+# Expected-result SQL (DuckDB dialect) over ``order_lines``.
 CO_PURCHASE_PAIRS_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines
            WHERE status = 'Created' AND order_id IS NOT NULL AND product_id IS NOT NULL)

@@ -76,7 +76,7 @@ def orphan_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect) over the tables ``order_lines`` and ``products``.
+# Expected-result SQL (DuckDB dialect) over the tables ``order_lines`` and ``products``.
 ENRICH_ORDERS_SQL = """
 SELECT o.customer_id, o.location, o.order_date, o.order_id, o.price, o.product_id,
        o.seller_id, o.status, p.brandname, p.categoryname, p.productname

@@ -80,7 +80,7 @@ def _lines_with_arrival(feed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``order_feed``.
+# Expected-result SQL (DuckDB dialect) over ``order_feed``.
 FEED_FILE_REPORT_SQL = f"""
 WITH p AS ({FEED_PARSED_SQL}),
 r AS (SELECT *, record_id > min(record_id) OVER (PARTITION BY payload) AS again

@@ -194,7 +194,7 @@ def product_price_range(order_lines: DataFrame, products: DataFrame) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) over the tables ``order_lines`` and ``products``.
+# Expected-result SQL (DuckDB dialect) over the tables ``order_lines`` and ``products``.
 LABELLED_LINES_SQL = """
 WITH j AS (SELECT o.* FROM order_lines o JOIN products p ON o.product_id = p.productid
            WHERE o.status = 'Created')

@@ -84,7 +84,7 @@ def validate_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFra
     return rule_counts(quarantined_lines(order_line_violations(order_lines, products)), ORDER_LINE_RULES)
 
 
-# Reference SQL (DuckDB dialect) over ``order_lines`` and ``products``.
+# Expected-result SQL (DuckDB dialect) over ``order_lines`` and ``products``.
 DEDUPE_ORDER_LINES_SQL = """
 SELECT DISTINCT customer_id, location, seller_id, order_date, order_id, price, product_id, status
 FROM order_lines

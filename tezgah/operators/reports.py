@@ -227,7 +227,7 @@ FROM {source} GROUP BY {group}"""
 
 _JOINED = "(SELECT o.*, p.brandname, p.categoryname FROM order_lines o JOIN products p ON o.product_id = p.productid)"
 
-# Reference SQL (DuckDB dialect) over the tables ``order_lines`` and ``products``.
+# Expected-result SQL (DuckDB dialect) over the tables ``order_lines`` and ``products``.
 BRAND_SALES_SQL = _sales_sql("brandname", _JOINED)
 CATEGORY_SALES_SQL = _sales_sql("categoryname", _JOINED)
 LOCATION_SALES_SQL = _sales_sql("location", "order_lines")

@@ -340,7 +340,7 @@ def summary_preview(summary: DataFrame, rows: int = 20) -> DataFrame:
     return summary.orderBy(F.col("product_id").asc()).limit(rows)
 
 
-# Reference SQL (DuckDB dialect) stating each figure over the tables ``order_lines`` and
+# Expected-result SQL (DuckDB dialect) stating each figure over the tables ``order_lines`` and
 # ``products``; the tests compare the Spark plans with it.
 JOINED_LINES_SQL = """
 SELECT o.*, p.brandname, p.categoryname, p.productname
