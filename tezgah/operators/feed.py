@@ -28,7 +28,10 @@ def feed_file_report(feed: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    readable = parsed.where(F.col("reason").isNull())
+    # Payloads are compared through a 256-bit digest, which keeps the shuffles small.
+    readable = parsed.where(F.col("reason").isNull()).withColumn(
+        "payload", F.unhex(F.sha2(F.col("payload"), 256))
+    )
     per_payload_file = readable.groupBy("payload", "source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("record_id").alias("first_in_file")
     )
