@@ -35,6 +35,18 @@ def money(status: str, price: str = "price") -> Column:
     return F.sum(F.when(has_status(status), F.col(price)).otherwise(F.lit(0.0)))
 
 
+# Money totals are reported rounded to this many decimals.  Sums of doubles pick up
+# rounding noise that depends on the order of addition; rounding removes it, so a total
+# is the same however the lines were partitioned (and equals the exact decimal sum for
+# prices with up to this many decimals).
+MONEY_DECIMALS = 6
+
+
+def money_total(col) -> Column:
+    """A money total as reported: rounded to :data:`MONEY_DECIMALS` decimals (null stays null)."""
+    return F.round(col if isinstance(col, Column) else F.col(col), MONEY_DECIMALS)
+
+
 def status_measures() -> list[Column]:
     """Unit counts and money totals of the three statuses, for one aggregation."""
     return [

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tezgah import schemas
+from tezgah.functions.status import money_total
 
 
 def catalogue_copies(products: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def orphan_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame
     )
     keys = products.where(F.col("productid").isNotNull()).select("productid").distinct()
     return per_id.join(keys, per_id["product_id"] == keys["productid"], "left_anti").select(
-        "product_id", "lines", "created_lines", "money"
+        "product_id", "lines", "created_lines", money_total("money").alias("money")
     )
 
 
@@ -85,7 +86,7 @@ FROM order_lines o JOIN products p ON o.product_id = p.productid
 
 ORPHAN_ORDER_LINES_SQL = """
 SELECT product_id, count(*) AS lines, count(*) FILTER (WHERE status = 'Created') AS created_lines,
-       sum(price) AS money
+       round(sum(price), 6) AS money
 FROM order_lines o
 WHERE product_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM products p WHERE p.productid = o.product_id)

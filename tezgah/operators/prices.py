@@ -177,12 +177,13 @@ def price_intervals(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_price_range(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product with a joined Created line: lowest, highest and mean non-null price
-    and the number of priced lines."""
+    and the number of priced lines.  The mean divides the rounded money total by the
+    count, so it does not depend on the order of addition either."""
     lines = order_lines.where(st.is_created() & F.col("product_id").isNotNull())
     ranges = lines.groupBy("product_id").agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"),
+        (st.money_total(F.sum("price")) / F.count("price")).alias("avg_price"),
         F.count("price").alias("priced"),
     )
     return with_copies(ranges, products).select(
@@ -255,7 +256,8 @@ FROM s GROUP BY product_id, period_no
 PRODUCT_PRICE_RANGE_SQL = """
 WITH j AS (SELECT o.* FROM order_lines o JOIN products p ON o.product_id = p.productid
            WHERE o.status = 'Created')
-SELECT product_id, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price,
+SELECT product_id, min(price) AS min_price, max(price) AS max_price,
+       round(sum(price), 6) / count(price) AS avg_price,
        count(price) AS priced_lines
 FROM j GROUP BY product_id
 """

@@ -39,11 +39,11 @@ def _sales_columns() -> list:
     """Gross and net units and money, money summing non-null prices (0 if none)."""
     return [
         F.col("created_units").alias("gross_units"),
-        _money_or_zero("created_money").alias("gross_money"),
+        st.money_total(_money_or_zero("created_money")).alias("gross_money"),
         (F.col("created_units") - F.col("cancelled_units") - F.col("returned_units")).alias(
             "net_units"
         ),
-        (
+        st.money_total(
             _money_or_zero("created_money")
             - _money_or_zero("cancelled_money")
             - _money_or_zero("returned_money")
@@ -153,7 +153,7 @@ def daily_net_sales(order_lines: DataFrame) -> DataFrame:
             (F.col("created_units") - F.col("cancelled_units") - F.col("returned_units")).alias(
                 "net_units"
             ),
-            (
+            st.money_total(
                 _money_or_zero("created_money")
                 - _money_or_zero("cancelled_money")
                 - _money_or_zero("returned_money")
@@ -192,7 +192,7 @@ def daily_product_sales(order_lines: DataFrame, products: DataFrame) -> DataFram
         "product_id",
         "day",
         (F.col("units") * F.col("copies")).alias("units"),
-        (F.col("money") * F.col("copies")).alias("money"),
+        st.money_total(F.col("money") * F.col("copies")).alias("money"),
     )
 
 
@@ -207,7 +207,7 @@ def product_status_counts(order_lines: DataFrame, products: DataFrame) -> DataFr
         "product_id",
         "status",
         (F.col("lines") * F.col("copies")).alias("lines"),
-        (F.col("money") * F.col("copies")).alias("money"),
+        st.money_total(F.col("money") * F.col("copies")).alias("money"),
     )
 
 
@@ -215,13 +215,13 @@ def _sales_sql(group: str, source: str) -> str:
     return f"""
 SELECT {group},
        count(*) FILTER (WHERE status = 'Created') AS gross_units,
-       coalesce(sum(price) FILTER (WHERE status = 'Created'), 0) AS gross_money,
+       round(coalesce(sum(price) FILTER (WHERE status = 'Created'), 0), 6) AS gross_money,
        count(*) FILTER (WHERE status = 'Created')
          - count(*) FILTER (WHERE status = 'Cancelled')
          - count(*) FILTER (WHERE status = 'Returned') AS net_units,
-       coalesce(sum(price) FILTER (WHERE status = 'Created'), 0)
+       round(coalesce(sum(price) FILTER (WHERE status = 'Created'), 0)
          - coalesce(sum(price) FILTER (WHERE status = 'Cancelled'), 0)
-         - coalesce(sum(price) FILTER (WHERE status = 'Returned'), 0) AS net_money
+         - coalesce(sum(price) FILTER (WHERE status = 'Returned'), 0), 6) AS net_money
 FROM {source} GROUP BY {group}"""
 
 
@@ -265,9 +265,9 @@ SELECT substring(order_date, 1, 10) AS day,
        count(*) FILTER (WHERE status = 'Returned') AS returned,
        count(*) FILTER (WHERE status = 'Created') - count(*) FILTER (WHERE status = 'Cancelled')
          - count(*) FILTER (WHERE status = 'Returned') AS net_units,
-       coalesce(sum(price) FILTER (WHERE status = 'Created'), 0)
+       round(coalesce(sum(price) FILTER (WHERE status = 'Created'), 0)
          - coalesce(sum(price) FILTER (WHERE status = 'Cancelled'), 0)
-         - coalesce(sum(price) FILTER (WHERE status = 'Returned'), 0) AS net_money
+         - coalesce(sum(price) FILTER (WHERE status = 'Returned'), 0), 6) AS net_money
 FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1
 """
 
@@ -283,11 +283,11 @@ FROM (SELECT product_id,
 """
 
 DAILY_PRODUCT_SALES_SQL = f"""
-SELECT product_id, substring(order_date, 1, 10) AS day, count(*) AS units, sum(price) AS money
+SELECT product_id, substring(order_date, 1, 10) AS day, count(*) AS units, round(sum(price), 6) AS money
 FROM {_JOINED} WHERE status = 'Created' AND order_date IS NOT NULL GROUP BY 1, 2
 """
 
 PRODUCT_STATUS_COUNTS_SQL = f"""
-SELECT product_id, status, count(*) AS lines, sum(price) AS money
+SELECT product_id, status, count(*) AS lines, round(sum(price), 6) AS money
 FROM {_JOINED} GROUP BY 1, 2
 """

@@ -82,9 +82,9 @@ def net_and_gross(
     return with_copies(totals, products).select(
         "product_id",
         _scaled(st.net_units()).alias("net_sales_amount"),
-        _scaled(st.net_money()).alias("net_sales_price"),
+        st.money_total(_scaled(st.net_money())).alias("net_sales_price"),
         _scaled(F.col("created_units")).alias("gross_sales_amount"),
-        _scaled(F.col("created_money")).alias("gross_sales_price"),
+        st.money_total(_scaled(F.col("created_money"))).alias("gross_sales_price"),
     )
 
 
@@ -270,9 +270,9 @@ def _summary_columns(days: int) -> list:
     return [
         "product_id",
         _scaled(st.net_units()).alias("net_sales_amount"),
-        _scaled(st.net_money()).alias("net_sales_price"),
+        st.money_total(_scaled(st.net_money())).alias("net_sales_price"),
         _scaled(F.col("created_units")).alias("gross_sales_amount"),
-        _scaled(F.col("created_money")).alias("gross_sales_price"),
+        st.money_total(_scaled(F.col("created_money"))).alias("gross_sales_price"),
         _scaled(F.col("_tz_avg")).alias(schemas.average_column(days)),
         "top_selling_location",
     ]
@@ -312,11 +312,13 @@ def full_product_summary(
     return combined.select(
         "product_id",
         F.coalesce(_scaled(st.net_units()), F.lit(0).cast("long")).alias("net_sales_amount"),
-        F.when(sold, _scaled(st.net_money())).otherwise(F.lit(0.0)).alias("net_sales_price"),
+        F.when(sold, st.money_total(_scaled(st.net_money()))).otherwise(F.lit(0.0)).alias(
+            "net_sales_price"
+        ),
         F.coalesce(_scaled(F.col("created_units")), F.lit(0).cast("long")).alias(
             "gross_sales_amount"
         ),
-        F.when(sold, _scaled(F.col("created_money"))).otherwise(F.lit(0.0)).alias(
+        F.when(sold, st.money_total(_scaled(F.col("created_money")))).otherwise(F.lit(0.0)).alias(
             "gross_sales_price"
         ),
         _scaled(F.col("_tz_avg")).alias(schemas.average_column(days)),
@@ -352,16 +354,16 @@ WITH j AS ({JOINED_LINES_SQL})
 SELECT product_id,
        count(*) FILTER (WHERE status = 'Created')
          - count(*) FILTER (WHERE status IN ('Cancelled', 'Returned')) AS net_sales_amount,
-       sum(CASE WHEN status = 'Created' THEN price ELSE 0 END)
+       round(sum(CASE WHEN status = 'Created' THEN price ELSE 0 END)
          - (sum(CASE WHEN status = 'Cancelled' THEN price ELSE 0 END)
-            + sum(CASE WHEN status = 'Returned' THEN price ELSE 0 END)) AS net_sales_price
+            + sum(CASE WHEN status = 'Returned' THEN price ELSE 0 END)), 6) AS net_sales_price
 FROM j GROUP BY product_id
 """
 
 GROSS_SALES_SQL = f"""
 WITH j AS ({JOINED_LINES_SQL})
 SELECT product_id, count(*) FILTER (WHERE status = 'Created') AS gross_sales_amount,
-       sum(CASE WHEN status = 'Created' THEN price ELSE 0 END) AS gross_sales_price
+       round(sum(CASE WHEN status = 'Created' THEN price ELSE 0 END), 6) AS gross_sales_price
 FROM j GROUP BY product_id
 """
 
