@@ -136,6 +136,25 @@ def seller_price_changes(order_lines: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def brand_price_changes(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand and day (first ten characters of the order date, null for a null date):
+    how many product price rises and falls happened.  A product counts once for each
+    distinct brand its catalogue rows carry; a null brand is one brand."""
+    changes = price_changes(order_lines, products)
+    per_product_day = changes.groupBy("product_id", F.substring("order_date", 1, 10).alias("day")).agg(
+        F.count_if(F.col("change") == F.lit(RISE)).alias("rises"),
+        F.count_if(F.col("change") == F.lit(FALL)).alias("falls"),
+    )
+    brands = (
+        products.where(F.col("productid").isNotNull()).select("productid", "brandname").distinct()
+    )
+    return (
+        per_product_day.join(brands, per_product_day["product_id"] == brands["productid"])
+        .groupBy("brandname", "day")
+        .agg(F.sum("rises").alias("rises"), F.sum("falls").alias("falls"))
+    )
+
+
 def price_intervals(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the maximal runs of consecutive priced Created lines at one price.
 
@@ -261,3 +280,13 @@ SELECT product_id, min(price) AS min_price, max(price) AS max_price,
        count(price) AS priced_lines
 FROM j GROUP BY product_id
 """
+
+BRAND_PRICE_CHANGES_SQL = f"""
+WITH c AS ({PRICE_CHANGES_SQL}),
+b AS (SELECT DISTINCT productid, brandname FROM products WHERE productid IS NOT NULL)
+SELECT b.brandname, substring(c.order_date, 1, 10) AS day,
+       count(*) FILTER (WHERE change = 'rise') AS rises,
+       count(*) FILTER (WHERE change = 'fall') AS falls
+FROM c JOIN b ON c.product_id = b.productid
+GROUP BY 1, 2
+"""

@@ -179,6 +179,22 @@ def cancellation_return_rates(order_lines: DataFrame, products: DataFrame) -> Da
     )
 
 
+def seller_cancellation_rates(order_lines: DataFrame) -> DataFrame:
+    """Per seller over all order lines (null is one seller): created, cancelled and
+    returned lines and the cancel and return rates against created lines (null without
+    created lines), to spot sellers whose orders are often cancelled or sent back."""
+    per_seller = order_lines.groupBy("seller_id").agg(*st.status_measures()[:3])
+    created = F.col("created_units")
+    return per_seller.select(
+        "seller_id",
+        created.alias("created"),
+        F.col("cancelled_units").alias("cancelled"),
+        F.col("returned_units").alias("returned"),
+        F.when(created > 0, F.col("cancelled_units") / created).alias("cancel_rate"),
+        F.when(created > 0, F.col("returned_units") / created).alias("return_rate"),
+    )
+
+
 def daily_product_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per joined product and day: Created units and money (null if no price)."""
     daily = (
@@ -291,3 +307,14 @@ PRODUCT_STATUS_COUNTS_SQL = f"""
 SELECT product_id, status, count(*) AS lines, round(sum(price), 6) AS money
 FROM {_JOINED} GROUP BY 1, 2
 """
+
+SELLER_CANCELLATION_RATES_SQL = """
+SELECT seller_id, created, cancelled, returned,
+       CASE WHEN created > 0 THEN cancelled / created END AS cancel_rate,
+       CASE WHEN created > 0 THEN returned / created END AS return_rate
+FROM (SELECT seller_id,
+             count(*) FILTER (WHERE status = 'Created') AS created,
+             count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+             count(*) FILTER (WHERE status = 'Returned') AS returned
+      FROM order_lines GROUP BY seller_id)
+"""

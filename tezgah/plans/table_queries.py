@@ -268,3 +268,11 @@ def enriched_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
         input_format="parquet",
         single_file=True,
     )
+
+
+def seller_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_cancellation_rates(tables.order_lines(spark, folder))
+
+
+def brand_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.brand_price_changes(*_inputs(spark, folder))
