@@ -1,21 +1,23 @@
 """Keeping stored result tables current as order lines arrive in batches.
 
-Each batch is first written to a *line store*: ``<root>/lines/batch_id=<n>/bucket=<b>``,
-where the bucket is a hash of the product id.  Results that depend on a product's whole
-history (price changes, the sales summary, daily series) are then recomputed for the
-buckets the batch touched only, from every stored line of those buckets, and written
-over those buckets' partitions of the result table with dynamic partition overwrite.
+Each batch is first written to a *line store*:
+``<root>/lines/batch_id=<n>/attempt=<a>/bucket=<b>``, where the bucket is a hash of the
+product id.  Results that depend on a product's whole history (price changes, the sales
+summary, daily series) are then recomputed for the buckets the batch touched only, from
+every stored line of those buckets, and written as a new attempt of those buckets.
+Nothing is overwritten or deleted: the commit log (:mod:`tezgah.plans.commit_log`) says
+which attempt of each batch and bucket is current.
 
 Why this shape:
 
 - Late lines are handled by construction: a bucket's result is recomputed from all its
   lines, so a late line revises the labels and figures that follow it.
-- Rerunning a batch after a stop is harmless: the batch's store folder is overwritten
-  with the same rows and the same buckets are recomputed to the same result.
+- Rerunning a batch after a stop is harmless: its new attempt supersedes the earlier
+  one and the same buckets are recomputed to the same result.
 - Work per batch is bounded by the touched buckets, not by the whole history, and the
   recomputation itself is an ordinary parallel Spark plan.
-- Every touched bucket gets one marker row, so a bucket whose result became empty is
-  still overwritten; readers drop the markers.
+- Every touched bucket is committed, so a bucket whose result became empty reads as
+  empty.
 
 The store lives on the shared folder given by the caller (on a cluster, below
 ``spark.checkpoint.dir``), so executors can be lost without losing state.
@@ -26,15 +28,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tezgah import schemas
 from tezgah.operators import prices, reports, sales
+from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
 
 DEFAULT_BUCKETS = 64
-_MARKER = "_tz_marker"
 
 
 def product_bucket(buckets: int, col: str = "product_id") -> Column:
@@ -42,68 +45,83 @@ def product_bucket(buckets: int, col: str = "product_id") -> Column:
 
 
 class LineStore:
-    """Order lines of all batches so far, partitioned by batch and product bucket."""
+    """Order lines of all batches so far, partitioned by batch, attempt and product bucket."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = os.path.join(root, "lines")
         self.buckets = buckets
+        self.log = CommitLog(spark, root)
         self._schema = StructType(
             [
                 *schemas.ORDER_LINES.fields,
-                StructField("batch_id", IntegerType(), True),
+                StructField("batch_id", LongType(), True),
+                StructField("attempt", StringType(), True),
                 StructField("bucket", IntegerType(), True),
             ]
         )
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> list[int]:
-        """Store one batch (replacing an earlier run of it); return the touched buckets."""
+        """Store one batch as a new attempt and commit it; return the touched buckets.
+
+        A replayed batch supersedes its earlier attempt, so readers see it once.
+        """
+        attempt = new_attempt()
         with_bucket = lines.withColumn("bucket", product_bucket(self.buckets)).persist()
         try:
-            with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(
-                os.path.join(self.path, f"batch_id={batch_id}")
+            with_bucket.write.partitionBy("bucket").parquet(
+                os.path.join(self.path, f"batch_id={batch_id}", f"attempt={attempt}")
             )
             # At most ``buckets`` small integers come back to the driver.
-            return sorted(r.bucket for r in with_bucket.select("bucket").distinct().collect())
+            touched = sorted(r.bucket for r in with_bucket.select("bucket").distinct().collect())
         finally:
             with_bucket.unpersist()
+        self.log.commit("lines", attempt, batch_id=batch_id)
+        return touched
 
     def read(self, buckets: Sequence[int], up_to_batch: int) -> DataFrame:
-        """Lines of the given buckets from batches up to ``up_to_batch``; the partition
-        filters prune the scan to those folders."""
-        stored = self.spark.read.schema(self._schema).parquet(self.path)
-        return stored.where(
+        """Committed lines of the given buckets from batches up to ``up_to_batch``; the
+        partition filters prune the scan to those folders."""
+        stored = self.spark.read.schema(self._schema).parquet(self.path).where(
             F.col("bucket").isin(list(buckets)) & (F.col("batch_id") <= F.lit(up_to_batch))
         )
+        return committed_rows(stored, self.log, "lines", "batch_id")
 
 
 class BucketedResult:
-    """A result table partitioned by product bucket and replaced bucket by bucket."""
+    """A result table partitioned by product bucket.
+
+    Each refresh writes the touched buckets as a new attempt and commits one log row per
+    touched bucket; a bucket reads as its latest committed attempt, so a bucket whose
+    result became empty reads as empty.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, name: str, columns: Sequence[str]):
         self.spark = spark
-        self.path = path
+        self.name = name
+        self.path = os.path.join(root, name)
         self.columns = list(columns)
+        self.log = CommitLog(spark, root)
 
     def replace(self, rows: DataFrame, buckets: Sequence[int], bucket_count: int) -> None:
-        data = rows.select(
-            *self.columns, product_bucket(bucket_count).alias("bucket"), F.lit(False).alias(_MARKER)
-        )
-        markers = self.spark.createDataFrame([(b,) for b in buckets], "bucket int").select(
-            *[F.lit(None).cast(t).alias(c) for c, t in rows.select(*self.columns).dtypes],
-            "bucket",
-            F.lit(True).alias(_MARKER),
-        )
-        (
-            data.unionByName(markers)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
+        attempt = new_attempt()
+        rows.select(*self.columns, product_bucket(bucket_count).alias("bucket")).write.partitionBy(
+            "bucket"
+        ).parquet(os.path.join(self.path, f"attempt={attempt}"))
+        self.log.commit(self.name, attempt, buckets=list(buckets))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(~F.col(_MARKER)).select(*self.columns)
+        try:
+            stored = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self._empty_schema())
+        stored = stored.withColumn("attempt", F.col("attempt").cast("string")).withColumn(
+            "bucket", F.col("bucket").cast("int")
+        )
+        return committed_rows(stored, self.log, self.name, "bucket").select(*self.columns)
+
+    def _empty_schema(self) -> str:
+        return ", ".join(f"{c} string" for c in self.columns)
 
 
 class IncrementalTable:
@@ -124,7 +142,7 @@ class IncrementalTable:
     ):
         self.compute = compute
         self.buckets = buckets
-        self.result = BucketedResult(spark, os.path.join(root, name), columns)
+        self.result = BucketedResult(spark, root, name, columns)
 
     def refresh(
         self, store: LineStore, products: DataFrame, touched: Sequence[int], batch_id: int

@@ -4,18 +4,19 @@ The feed arrives as records ``(record_id, source_file, received_at, payload)``.
 stream of them is processed in micro-batches with ``foreachBatch``; batch ``n``:
 
 1. parses every payload (see :mod:`tezgah.sources.feed`) and writes rejected records to
-   ``quarantine/batch_id=n``;
+   ``quarantine/batch_id=n/attempt=a``;
 2. drops redeliveries: within the batch the lowest ``record_id`` of each payload text
    wins, and payloads already stored by an earlier batch are removed with an anti-join
    on a SHA-256 of the text.  The clean table is partitioned by the order's day, and
    the anti-join reads only the days present in the batch, however late the record;
-3. appends the new lines to ``clean/batch_id=n`` and, when asked, the catalogue-joined
-   lines to ``enriched/batch_id=n``;
-4. refreshes the requested result tables through :mod:`tezgah.plans.incremental`.
-
-Every write replaces exactly the folders of batch ``n`` or the buckets it touched, so
-when a stopped query restarts from its checkpoint and replays its last batch, nothing
-is lost or written twice.
+3. writes the new lines to ``clean/batch_id=n/attempt=a`` and, when asked, the
+   catalogue-joined lines to ``enriched/batch_id=n/attempt=a``;
+4. refreshes the requested result tables through :mod:`tezgah.plans.incremental`;
+5. commits the batch in the commit log (:mod:`tezgah.plans.commit_log`).
+
+Nothing is overwritten or deleted.  Readers see, per batch, its latest committed
+attempt, so when a stopped query restarts from its checkpoint and replays its last
+batch, nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -40,6 +40,7 @@ from tezgah import schemas
 from tezgah.functions import dates
 from tezgah.operators import enrich
 from tezgah.plans import incremental
+from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
 from tezgah.sources.feed import with_parsed_payload
 
 CLEAN_COLUMNS = ("record_id", "received_at", *schemas.ORDER_LINE_FIELDS)
@@ -58,7 +59,30 @@ CLEAN_BATCH = StructType(
         StructField("day", StringType(), True),
     ]
 )
-CLEAN_TABLE = StructType([*CLEAN_BATCH.fields, StructField("batch_id", IntegerType(), True)])
+CLEAN_TABLE = StructType(
+    [
+        *CLEAN_BATCH.fields,
+        StructField("batch_id", LongType(), True),
+        StructField("attempt", StringType(), True),
+    ]
+)
+
+
+_BATCH_COLUMNS = [
+    StructField("batch_id", LongType(), True),
+    StructField("attempt", StringType(), True),
+]
+QUARANTINE_TABLE = StructType(
+    [*schemas.ORDER_FEED.fields, StructField("reason", StringType(), True), *_BATCH_COLUMNS]
+)
+ENRICHED_TABLE = StructType(
+    [
+        StructField("record_id", LongType(), True),
+        *[f for f in schemas.ORDER_LINES_JSON.fields],
+        *[f for f in schemas.PRODUCTS_JSON.fields if f.name != "productid"],
+        *_BATCH_COLUMNS,
+    ]
+)
 
 
 def day_partition() -> Column:
@@ -109,9 +133,19 @@ class FeedPipeline:
             name: builders[name](spark, root, buckets) for name in self.outputs if name in builders
         }
         self.store = incremental.LineStore(spark, root, buckets)
+        self.log = CommitLog(spark, root)
+
+    def _batch_path(self, base: str, batch_id: int, attempt: str) -> str:
+        return os.path.join(base, f"batch_id={batch_id}", f"attempt={attempt}")
+
+    def _committed(self, base: str, part: str, schema: StructType) -> DataFrame | None:
+        stored = _read_if_present(self.spark, base, schema)
+        if stored is None:
+            return None
+        return committed_rows(stored, self.log, part, "batch_id")
 
     def _stored_before(self, batch_id: int, days: list[str]) -> DataFrame | None:
-        stored = _read_if_present(self.spark, self.clean_path, CLEAN_TABLE) if days else None
+        stored = self._committed(self.clean_path, "clean", CLEAN_TABLE) if days else None
         if stored is None:
             return None
         return stored.where(
@@ -119,10 +153,12 @@ class FeedPipeline:
         ).select("day", "payload_sha")
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         parsed = with_parsed_payload(records)
         parsed.where(F.col("reason").isNotNull()).select(
             "record_id", "source_file", "received_at", "payload", "reason"
-        ).write.mode("overwrite").parquet(os.path.join(self.quarantine_path, f"batch_id={batch_id}"))
+        ).write.parquet(self._batch_path(self.quarantine_path, batch_id, attempt))
+        self.log.commit("quarantine", attempt, batch_id=batch_id)
 
         readable = parsed.where(F.col("reason").isNull()).withColumn(
             "payload_sha", F.sha2(F.col("payload"), 256)
@@ -133,6 +169,7 @@ class FeedPipeline:
             .select("payload_sha", "r.*")
             .withColumn("day", day_partition())
         ).persist()
+        clean_batch = self._batch_path(self.clean_path, batch_id, attempt)
         try:
             # Distinct days of one micro-batch: a handful of values.
             days = [r.day for r in firsts.select("day").distinct().collect()]
@@ -140,27 +177,22 @@ class FeedPipeline:
             new_lines = (
                 firsts.join(stored, ["day", "payload_sha"], "left_anti") if stored is not None else firsts
             )
-            new_lines.select(*CLEAN_COLUMNS, "payload_sha", "day").write.mode(
-                "overwrite"
-            ).partitionBy("day").parquet(os.path.join(self.clean_path, f"batch_id={batch_id}"))
+            new_lines.select(*CLEAN_COLUMNS, "payload_sha", "day").write.partitionBy("day").parquet(
+                clean_batch
+            )
         finally:
             firsts.unpersist()
 
-        if not self.outputs:
-            return
-        written = self.spark.read.schema(CLEAN_BATCH).parquet(
-            os.path.join(self.clean_path, f"batch_id={batch_id}")
-        )
-        lines = written.select(*CLEAN_COLUMNS)
+        lines = self.spark.read.schema(CLEAN_BATCH).parquet(clean_batch).select(*CLEAN_COLUMNS)
         if "enriched" in self.outputs:
             enriched_batch = enrich.enrich_orders(lines, self.products, keep=("record_id",))
-            enriched_batch.write.mode("overwrite").parquet(
-                os.path.join(self.enriched_path, f"batch_id={batch_id}")
-            )
+            enriched_batch.write.parquet(self._batch_path(self.enriched_path, batch_id, attempt))
         if self.tables:
             touched = self.store.write_batch(lines.select(*schemas.ORDER_LINE_FIELDS), batch_id)
             for table in self.tables.values():
                 table.refresh(self.store, self.products, touched, batch_id)
+        # The batch counts once everything it feeds has been written.
+        self.log.commit("clean", attempt, batch_id=batch_id)
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream; ``available_now`` processes what has landed and then stops."""
@@ -174,15 +206,15 @@ class FeedPipeline:
 
     def clean_lines(self) -> DataFrame:
         """The ingested lines: one per distinct readable payload, first record's id and time."""
-        return self.spark.read.schema(CLEAN_TABLE).parquet(self.clean_path).select(*CLEAN_COLUMNS)
+        return self._committed(self.clean_path, "clean", CLEAN_TABLE).select(*CLEAN_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).select(
+        return self._committed(self.quarantine_path, "quarantine", QUARANTINE_TABLE).select(
             "record_id", "source_file", "received_at", "payload", "reason"
         )
 
     def enriched(self) -> DataFrame:
-        return self.spark.read.parquet(self.enriched_path).select(
+        return self._committed(self.enriched_path, "clean", ENRICHED_TABLE).select(
             "record_id", *schemas.ORDER_LINE_FIELDS, *schemas.CATALOGUE_ATTRIBUTES
         )
 

@@ -6,9 +6,9 @@ the greatest order time seen is more than a day past an hour's end, no on-time l
 reach that hour any more, its count is final and its state is dropped.  Lines older
 than the watermark are late and ignored.
 
-Counts are written in update mode through ``foreachBatch`` into a table partitioned by
-day, replacing the rows of the hours that changed, so the table always holds the
-current count of every hour and a replayed batch rewrites the same values.
+Counts are written in update mode through ``foreachBatch``: each micro-batch appends
+the new counts of the hours it changed, and an hour reads as its latest count, so the
+table always holds the current count of every hour, including hours still open.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tezgah.functions import dates
+from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
 from tezgah.functions import status as st
 from tezgah.sources.feed import with_parsed_payload
 
@@ -31,7 +32,8 @@ HOURLY_TABLE = StructType(
     [
         StructField("hour_start", TimestampType(), True),
         StructField("created_lines", LongType(), True),
-        StructField("day", StringType(), True),
+        StructField("batch_id", LongType(), True),
+        StructField("attempt", StringType(), True),
     ]
 )
 
@@ -54,36 +56,31 @@ def hourly_created_counts(records: DataFrame, lateness: str = LATENESS) -> DataF
 
 
 class HourlySales:
-    """The stored hourly table under ``root`` and the stream that maintains it."""
+    """The stored hourly table under ``root`` and the stream that maintains it.
+
+    Each micro-batch appends the current counts of the hours it changed as a new
+    attempt and commits it; an hour reads as its count from the latest committed batch
+    that changed it.  Nothing is overwritten, and a replayed batch supersedes its
+    earlier attempt.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = os.path.join(root, "hourly_created")
+        self.log = CommitLog(spark, root)
 
-    def _merge(self, updates: DataFrame, batch_id: int) -> None:
-        updates = updates.withColumn("day", F.date_format("hour_start", "yyyy-MM-dd"))
-        try:
-            current = self.spark.read.schema(HOURLY_TABLE).parquet(self.path)
-        except AnalysisException:
-            current = None
-        if current is not None:
-            kept = current.join(updates.select("hour_start"), "hour_start", "left_anti").join(
-                updates.select("day").distinct(), "day", "left_semi"
-            )
-            merged = kept.select("hour_start", "created_lines", "day").unionByName(updates)
-        else:
-            merged = updates
-        # Rewriting a day folder while reading it needs the new rows materialised first.
-        merged = merged.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day"
-        ).parquet(self.path)
+    def _append(self, updates: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
+        updates.write.parquet(
+            os.path.join(self.path, f"batch_id={batch_id}", f"attempt={attempt}")
+        )
+        self.log.commit("hourly", attempt, batch_id=batch_id)
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = (
             hourly_created_counts(records)
             .writeStream.outputMode("update")
-            .foreachBatch(self._merge)
+            .foreachBatch(self._append)
             .option("checkpointLocation", checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -92,6 +89,11 @@ class HourlySales:
         return writer.start()
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(HOURLY_TABLE).parquet(self.path).select(
-            "hour_start", "created_lines"
+        try:
+            stored = self.spark.read.schema(HOURLY_TABLE).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], "hour_start timestamp, created_lines long")
+        current = committed_rows(stored, self.log, "hourly", "batch_id")
+        return current.groupBy("hour_start").agg(
+            F.max_by("created_lines", "batch_id").alias("created_lines")
         )
