@@ -17,13 +17,9 @@ def data_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="tezgah-test-checkpoints-")
-    session = build_session(
-        "local[4]",
-        app_name="tezgah-tests",
-        shuffle_partitions=4,
-        extra_conf={"spark.checkpoint.dir": checkpoints},
-    )
+    # The checkpoint folder comes from the Spark configuration; build_session picks a
+    # fresh local folder only when none is configured.
+    session = build_session("local[4]", app_name="tezgah-tests", shuffle_partitions=4)
     yield session
     session.stop()
 
