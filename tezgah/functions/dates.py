@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted order-time text: yyyy-MM-dd, 'T' or a space, HH:mm:ss, an optional fraction
-# of a second and an optional +HH:MM / -HH:MM offset (UTC when absent).
-ORDER_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?([+-]\d{2}:\d{2})?$"
+# of a second and an optional +HH:MM / -HH:MM offset (UTC when absent).  The pattern
+# ends with \z, not $, so text with a trailing line break does not match.
+ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2})?\z"
 
 
 def day_of(col: str = "order_date") -> Column:
@@ -30,13 +31,18 @@ def order_time(col: str = "order_date") -> Column:
     """
     text = F.col(col)
     matched = text.rlike(ORDER_TIME_PATTERN)
-    day = F.regexp_extract(text, ORDER_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, ORDER_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(text, ORDER_TIME_PATTERN, 3)
-    offset = F.regexp_extract(text, ORDER_TIME_PATTERN, 4)
-    micros = F.rpad(F.substring(F.concat(F.substring(fraction, 2, 6), F.lit("")), 1, 6), 6, "0")
-    zone = F.when(offset == "", F.lit("+00:00")).otherwise(offset)
-    normalized = F.concat(day, F.lit("T"), clock, F.lit("."), micros, zone)
+    # Once the pattern matched, every part sits at a known position: the day in
+    # characters 1-10, the clock in 12-19, then an optional fraction starting with a
+    # dot and an optional offset in the last six characters (only an offset puts a
+    # sign there).  Substrings are far cheaper than one regex extraction per part.
+    has_offset = F.substring(text, -6, 1).isin("+", "-")
+    offset = F.when(has_offset, F.substring(text, -6, 6)).otherwise(F.lit("+00:00"))
+    fraction_end = F.length(text) - F.when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    digits = text.substr(F.lit(21), fraction_end - F.lit(20))
+    micros = F.rpad(F.substring(digits, 1, 6), 6, "0")
+    normalized = F.concat(
+        F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), micros, offset
+    )
     parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     return F.when(matched, parsed)
 
