@@ -43,8 +43,9 @@ def order_time(col: str = "order_date") -> Column:
     normalized = F.concat(
         F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), micros, offset
     )
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return F.when(matched, parsed)
+    # The cast reads this fixed ISO form with its own parser, much faster than a
+    # formatter pattern; it gives null for impossible dates and times.
+    return F.when(matched, normalized.try_cast("timestamp"))
 
 
 def valid_day(col: str = "order_date") -> Column:
