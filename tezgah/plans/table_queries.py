@@ -196,13 +196,17 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the sales-summary job on the folder's tables into a new work folder."""
+    """Run the sales-summary job on the folder's tables into a new work folder.
+
+    The returned rows are what the job wrote; the console preview is left out here,
+    since the first twenty of those rows are the summary_preview query."""
     return jobs.sales_summary_job(
         spark,
         tables.table_path(folder, "order_lines"),
         tables.table_path(folder, "products"),
         work_folder(spark, "sales-summary"),
         input_format="parquet",
+        preview=False,
     )
 
 
