@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tezgah job relies on: adaptive execution re-plans joins from measured
 # shuffle sizes (broadcasting a side only when it is measured small) and splits skewed
@@ -79,3 +79,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run's tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "tezgah-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write df below the shared checkpoint folder and read it back.
+
+    This cuts the lineage: losing an executor later never repeats the work behind df.
+    """
+    path = os.path.join(work_folder(df.sparkSession, purpose), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
