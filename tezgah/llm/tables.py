@@ -38,24 +38,26 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_B
 def with_text_results(
     df: DataFrame,
     results: T.StructType,
-    prepare: Callable[[], Callable[[list[str]], list]],
+    prepare: Callable[[], Callable[..., list]],
     column: str = "text",
     drop_text: bool = False,
+    using: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add columns computed from whole texts, in Arrow batches and without a shuffle.
 
     ``prepare`` runs once a task and returns the function that maps a list of texts (null
     becomes the empty text) to one list or Arrow array for each field of ``results``.
-    Result columns replace columns of df that have their names.
+    Result columns replace columns of df that have their names.  Columns named in ``using``
+    are handed to the function too, each as a list, and are dropped.
     """
     base = df.drop(*[f.name for f in results if f.name != column])
-    kept = [f for f in base.schema if not (drop_text and f.name == column)]
+    kept = [f for f in base.schema if not (drop_text and f.name == column) and f.name not in using]
     schema = T.StructType(kept + list(results))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for part in by_bytes(batches, column):
-            found = compute([t or "" for t in part[column].to_pylist()])
+            found = compute([t or "" for t in part[column].to_pylist()], *[part[c].to_pylist() for c in using])
             yield pa.RecordBatch.from_arrays(
                 [part[f.name] for f in kept]
                 + [x if isinstance(x, pa.Array) else pa.array(x, type_of(f.dataType)) for f, x in zip(results, found)],
