@@ -7,7 +7,7 @@ all three are interchangeable, since they also share the price.  A line's change
 line, equal price, null price or a null price before it).
 
 The previous line is found with :func:`tezgah.operators.ordered.previous_value`, which
-splits each product's history into hour chunks of the order-date text so that a hot
+splits each product's history into day chunks of the order-date text so that a hot
 product is windowed by many tasks.
 
 Duplicated catalogue keys repeat each line once per catalogue row.  The repeats sit
@@ -32,9 +32,9 @@ NO_CHANGE = "no_change"
 
 HISTORY_ORDER = ("order_date", "order_id", "price")
 
-# Length of the order-date prefix that cuts a history into chunks: 13 characters of
-# ``yyyy-MM-ddTHH:mm:ss`` is one hour.
-CHUNK_CHARS = 13
+# Length of the order-date prefix that cuts a history into chunks: 10 characters of
+# ``yyyy-MM-ddTHH:mm:ss`` is one day.
+CHUNK_CHARS = 10
 
 
 def history_chunk(chars: int = CHUNK_CHARS) -> Column:
