@@ -1,13 +1,12 @@
 """Per-product sales figures: net and gross sales, recent daily average, top location.
 
 All figures are defined over the catalogue-joined lines (see :mod:`tezgah.operators.enrich`).
-The plan never moves raw lines through a shuffle: one aggregation per
-``(product_id, day, location)`` with partial aggregation before the exchange reduces the
-fact table (a hot product sends one row per task and key), every figure is derived from
-that small table, and only then is the catalogue joined to multiply by the number of
-catalogue rows per key.  Multiplying by a constant per product leaves rankings (latest
-days, top location) unchanged and scales counts, sums and the average exactly as the
-duplicated lines would.
+Each figure groups the order lines by just the keys that it needs, with partial
+aggregation before the shuffle, and reads only the Created lines where the others don't
+count.  The catalogue is joined afterwards, to multiply by the number of catalogue rows
+per key.  Multiplying by a constant per product leaves rankings (latest days, top
+location) unchanged and scales counts, sums and the average exactly as the duplicated
+lines would.
 """
 
 from __future__ import annotations
@@ -23,32 +22,8 @@ from tezgah.operators.enrich import with_copies
 DEFAULT_DAYS = 5
 
 
-def line_facts(order_lines: DataFrame) -> DataFrame:
-    """Status counts and money per ``(product_id, day, location)`` over lines with a product.
-
-    ``day`` is the first ten characters of ``order_date`` (null for a null date).
-    """
-    return (
-        order_lines.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", dates.day_of().alias("day"), "location")
-        .agg(*st.status_measures())
-    )
-
-
-def _status_totals(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("product_id").agg(
-        *[
-            F.sum(c).alias(c)
-            for c in (
-                "created_units",
-                "cancelled_units",
-                "returned_units",
-                "created_money",
-                "cancelled_money",
-                "returned_money",
-            )
-        ]
-    )
+def _created(order_lines: DataFrame) -> DataFrame:
+    return order_lines.where(F.col("product_id").isNotNull() & st.is_created())
 
 
 def _scaled(col, copies: str = "copies"):
@@ -74,11 +49,10 @@ def gross_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def net_and_gross(
-    order_lines: DataFrame, products: DataFrame, facts: DataFrame | None = None
-) -> DataFrame:
+def net_and_gross(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net and gross units and money per joined product, from one aggregation."""
-    totals = _status_totals(facts if facts is not None else line_facts(order_lines))
+    lines = order_lines.where(F.col("product_id").isNotNull())
+    totals = lines.groupBy("product_id").agg(*st.status_measures())
     return with_copies(totals, products).select(
         "product_id",
         _scaled(st.net_units()).alias("net_sales_amount"),
@@ -88,15 +62,23 @@ def net_and_gross(
     )
 
 
-def _daily_created(facts: DataFrame) -> DataFrame:
-    """Created lines per ``(product_id, day)`` on dated lines."""
+def _daily_created(order_lines: DataFrame) -> DataFrame:
+    """Created lines per ``(product_id, day)`` on dated lines.
+
+    ``day`` is the first ten characters of ``order_date``.
+    """
     return (
-        facts.where(F.col("day").isNotNull() & (F.col("created_units") > 0))
-        .groupBy("product_id", "day")
-        .agg(F.sum("created_units").alias("units"))
+        _created(order_lines)
+        .where(F.col("order_date").isNotNull())
+        .groupBy("product_id", dates.day_of().alias("day"))
+        .agg(F.count(F.lit(1)).alias("units"))
     )
 
 
+def _created_by_location(order_lines: DataFrame) -> DataFrame:
+    return _created(order_lines).groupBy("product_id", "location").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _latest_days(daily: DataFrame, days: int) -> DataFrame:
     latest_first = Window.partitionBy("product_id").orderBy(F.col("day").desc())
     return (
@@ -106,36 +88,32 @@ def _latest_days(daily: DataFrame, days: int) -> DataFrame:
     )
 
 
-def _recent_averages(facts: DataFrame, days: int) -> DataFrame:
+def _recent_averages(order_lines: DataFrame, days: int) -> DataFrame:
     return (
-        _latest_days(_daily_created(facts), days)
+        _latest_days(_daily_created(order_lines), days)
         .groupBy("product_id")
         .agg((F.sum("units") / F.count(F.lit(1))).alias("_tz_avg"))
     )
 
 
-def _top_locations(facts: DataFrame) -> DataFrame:
-    counts = (
-        facts.where(F.col("created_units") > 0)
-        .groupBy("product_id", "location")
-        .agg(F.sum("created_units").alias("n"))
-    )
+def _top_locations(order_lines: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("product_id").orderBy(
         F.col("n").desc(), F.col("location").asc_nulls_last()
     )
     return (
-        counts.withColumn("_tz_rank", F.row_number().over(best_first))
+        _created_by_location(order_lines)
+        .withColumn("_tz_rank", F.row_number().over(best_first))
         .where(F.col("_tz_rank") == 1)
         .select("product_id", F.col("location").alias("top_selling_location"))
     )
 
 
 def last_selling_days(
-    order_lines: DataFrame, products: DataFrame, days: int = DEFAULT_DAYS, facts: DataFrame | None = None
+    order_lines: DataFrame, products: DataFrame, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Per joined product, its ``days`` latest distinct selling days, as
     ``(product_id, selected_date)``; a selling day is a day with a Created line."""
-    daily = _daily_created(facts if facts is not None else line_facts(order_lines))
+    daily = _daily_created(order_lines)
     latest = _latest_days(daily, days)
     return with_copies(latest, products).select(
         "product_id", F.col("day").alias("selected_date")
@@ -143,42 +121,32 @@ def last_selling_days(
 
 
 def recent_sales_average(
-    order_lines: DataFrame, products: DataFrame, days: int = DEFAULT_DAYS, facts: DataFrame | None = None
+    order_lines: DataFrame, products: DataFrame, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Per joined product, Created lines per day over its ``days`` latest selling days.
 
     Only selling days count, so the mean is over at most ``days`` days and is at least 1.
     Lines with a null order date are ignored.
     """
-    averages = _recent_averages(facts if facts is not None else line_facts(order_lines), days)
+    averages = _recent_averages(order_lines, days)
     return with_copies(averages, products).select(
         "product_id", _scaled(F.col("_tz_avg")).alias(schemas.average_column(days))
     )
 
 
-def product_location_counts(
-    order_lines: DataFrame, products: DataFrame, facts: DataFrame | None = None
-) -> DataFrame:
+def product_location_counts(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Created lines per joined ``(product_id, location)``; null is a location of its own."""
-    counts = (
-        (facts if facts is not None else line_facts(order_lines))
-        .where(F.col("created_units") > 0)
-        .groupBy("product_id", "location")
-        .agg(F.sum("created_units").alias("created_lines"))
-    )
-    return with_copies(counts, products).select(
-        "product_id", "location", _scaled(F.col("created_lines")).alias("created_lines")
+    return with_copies(_created_by_location(order_lines), products).select(
+        "product_id", "location", _scaled(F.col("n")).alias("created_lines")
     )
 
 
-def top_selling_location(
-    order_lines: DataFrame, products: DataFrame, facts: DataFrame | None = None
-) -> DataFrame:
+def top_selling_location(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per joined product with a Created line, the location with the most Created lines.
 
     Null is a location and can win; ties go to the smallest location, null last.
     """
-    top = _top_locations(facts if facts is not None else line_facts(order_lines))
+    top = _top_locations(order_lines)
     return with_copies(top, products).select("product_id", "top_selling_location")
 
 
