@@ -48,3 +48,20 @@ def test_file_report_counts_redeliveries_across_files(spark):
 def test_late_arrivals_use_the_offset(spark):
     got = [(r.record_id, round(r.delay_hours, 3)) for r in feed.late_arrivals(_feed(spark)).collect()]
     assert got == [(8, 52.0)]
+
+
+def test_a_record_is_exactly_one_json_object(spark):
+    payloads = {
+        '{"order_id": "1"}{"order_id": "2"}': "malformed",
+        '{"order_id": "1"} junk}': "malformed",
+        '{"order_id": "1"}, {"order_id": "2"}': "malformed",
+        '{"order_id": "1"},"end of record"': "malformed",
+        "null": "malformed",
+        '"text"': "malformed",
+        '\n {"order_id": "1"} \t': None,
+        '{"order_id": "0", "order_id": "1"}': None,
+    }
+    rows = [(i, "f", T, p) for i, p in enumerate(payloads)]
+    found = feed_source.with_parsed_payload(spark.createDataFrame(rows, schemas.ORDER_FEED)).collect()
+    assert {r.payload: r.reason for r in found} == payloads
+    assert [r.order_id for r in found if r.reason is None] == ["1", "1"]
