@@ -33,8 +33,9 @@ def test_batches_with_late_lines_match_the_batch_result(spark, scratch):
     pipeline.apply(batches[1].drop("_late"), 1)
     assert _rows(changes.read()) == _rows(prices.price_changes(lines, products))
     assert _rows(summary.read()) == _rows(sales.product_summary(lines, products))
-    # Replaying the last batch after a stop leaves both tables unchanged.
+    # Replaying a batch, the first one too, leaves both tables unchanged.
     pipeline.apply(batches[1].drop("_late"), 1)
+    pipeline.apply(batches[0].drop("_late"), 0)
     assert _rows(changes.read()) == _rows(prices.price_changes(lines, products))
     assert _rows(summary.read()) == _rows(sales.product_summary(lines, products))
 

@@ -79,11 +79,11 @@ class LineStore:
         self.log.commit("lines", attempt, batch_id=batch_id)
         return touched
 
-    def read(self, buckets: Sequence[int], up_to_batch: int) -> DataFrame:
-        """Committed lines of the given buckets from batches up to ``up_to_batch``; the
-        partition filters prune the scan to those folders."""
+    def read(self, buckets: Sequence[int]) -> DataFrame:
+        """Committed lines of the given buckets from all batches; the partition filter
+        prunes the scan to those folders."""
         stored = self.spark.read.schema(self._schema).parquet(self.path).where(
-            F.col("bucket").isin(list(buckets)) & (F.col("batch_id") <= F.lit(up_to_batch))
+            F.col("bucket").isin(list(buckets))
         )
         return committed_rows(stored, self.log, "lines", "batch_id")
 
@@ -145,11 +145,11 @@ class IncrementalTable:
         self.result = BucketedResult(spark, root, name, columns)
 
     def refresh(
-        self, store: LineStore, products: DataFrame, touched: Sequence[int], batch_id: int
+        self, store: LineStore, products: DataFrame, touched: Sequence[int]
     ) -> None:
         if not touched:
             return
-        lines = store.read(touched, batch_id).select(*schemas.ORDER_LINE_FIELDS)
+        lines = store.read(touched).select(*schemas.ORDER_LINE_FIELDS)
         self.result.replace(self.compute(lines, products), touched, self.buckets)
 
     def read(self) -> DataFrame:
@@ -195,7 +195,7 @@ class IncrementalPipeline:
         self.tables = list(tables)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch; safe to rerun for the same ``batch_id`` after a stop."""
+        """Merge one batch; safe to rerun for any ``batch_id``, also an earlier one."""
         touched = self.store.write_batch(batch.select(*schemas.ORDER_LINE_FIELDS), batch_id)
         for table in self.tables:
-            table.refresh(self.store, self.products, touched, batch_id)
+            table.refresh(self.store, self.products, touched)
