@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tezgah import schemas
 from tezgah.functions import dates
-from tezgah.operators.catalogue import rule_counts
 
 # Order-line checks, in report order.
 ORDER_LINE_RULES = (
@@ -61,17 +60,17 @@ def order_line_violations(order_lines: DataFrame, products: DataFrame) -> DataFr
 
 
 def quarantined_lines(violations: DataFrame) -> DataFrame:
-    """Lines breaking any check, as ``(eight fields, rules, rows)``: the first occurrence
-    with its own checks, and the repeats together with ``repeated_row`` added."""
+    """Lines breaking any check, one row each, with ``rules``: the first occurrence with
+    its own checks, and every repeat with ``repeated_row`` added."""
     first = violations.where(F.size("rules") > 0).select(
-        *schemas.ORDER_LINE_FIELDS, "rules", F.lit(1).cast("long").alias("rows")
+        *schemas.ORDER_LINE_FIELDS, "rules"
     )
     repeats = violations.where(F.col("rows") > 1).select(
         *schemas.ORDER_LINE_FIELDS,
         F.array_append(F.col("rules"), F.lit("repeated_row")).alias("rules"),
-        (F.col("rows") - 1).alias("rows"),
+        F.explode(F.sequence(F.lit(2), F.col("rows"))).alias("_tz_copy"),
     )
-    return first.unionByName(repeats)
+    return first.unionByName(repeats.drop("_tz_copy"))
 
 
 def clean_lines(violations: DataFrame) -> DataFrame:
@@ -79,11 +78,6 @@ def clean_lines(violations: DataFrame) -> DataFrame:
     return violations.where(F.size("rules") == 0).select(*schemas.ORDER_LINE_FIELDS)
 
 
-def validate_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """How many order lines break each check (all seven listed, zeros included)."""
-    return rule_counts(quarantined_lines(order_line_violations(order_lines, products)), ORDER_LINE_RULES)
-
-
 # Expected-result SQL (DuckDB dialect) over ``order_lines`` and ``products``.
 DEDUPE_ORDER_LINES_SQL = """
 SELECT DISTINCT customer_id, location, seller_id, order_date, order_id, price, product_id, status

@@ -23,7 +23,7 @@ from tezgah.operators import (
     reports,
     sales,
 )
-from tezgah.plans import catalogue_versions, jobs
+from tezgah.plans import catalogue_versions, jobs, validation
 from tezgah.session import work_folder
 from tezgah.sources import feed as feed_source
 from tezgah.sources import tables
@@ -168,11 +168,13 @@ def duplicate_catalogue_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_products(spark: SparkSession, folder: str) -> DataFrame:
-    return catalogue.validate_products(tables.products(spark, folder))
+    root = work_folder(spark, "product-checks")
+    return validation.validate_products(spark, tables.products(spark, folder), root)
 
 
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_order_lines(*_inputs(spark, folder))
+    root = work_folder(spark, "order-line-checks")
+    return validation.validate_order_lines(spark, *_inputs(spark, folder), root)
 
 
 def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,15 +200,13 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sales-summary job on the folder's tables into a new work folder.
 
-    The returned rows are what the job wrote; the console preview is left out here,
-    since the first twenty of those rows are the summary_preview query."""
+    The returned rows are what the job wrote."""
     return jobs.sales_summary_job(
         spark,
         tables.table_path(folder, "order_lines"),
         tables.table_path(folder, "products"),
         work_folder(spark, "sales-summary"),
         input_format="parquet",
-        preview=False,
     )
 
 
@@ -262,18 +262,6 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(*_inputs(spark, folder))
 
 
-def enriched_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the enriched order lines as one CSV file into a new work folder."""
-    return jobs.enriched_orders_export(
-        spark,
-        tables.table_path(folder, "order_lines"),
-        tables.table_path(folder, "products"),
-        work_folder(spark, "enriched-orders-single"),
-        input_format="parquet",
-        single_file=True,
-    )
-
-
 def seller_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.seller_cancellation_rates(tables.order_lines(spark, folder))
 
