@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tezgah.functions import status as st
+from tezgah.operators.components import connected_components
 
 DEFAULT_MIN_ORDERS = 2
 
@@ -30,6 +31,9 @@ def co_purchase_pairs(order_lines: DataFrame, min_orders: int = DEFAULT_MIN_ORDE
     """Unordered product pairs (``product_a < product_b``) found together in at least
     ``min_orders`` baskets, with that number of baskets."""
     items = baskets(order_lines)
+    # A product in fewer baskets can't be in a pair that counts.
+    common = items.groupBy("product_id").count().where(F.col("count") >= min_orders)
+    items = items.join(common, "product_id", "left_semi")
     left = items.select("order_id", F.col("product_id").alias("product_a"))
     right = items.select("order_id", F.col("product_id").alias("product_b"))
     pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
@@ -43,40 +47,19 @@ def co_purchase_pairs(order_lines: DataFrame, min_orders: int = DEFAULT_MIN_ORDE
 def co_purchase_components(order_lines: DataFrame) -> DataFrame:
     """Connected components of products linked through shared orders.
 
-    Each product's component is the smallest product id reachable from it.  Labels
-    spread by alternating minimum aggregations (product to order, order to product)
-    until no label changes; each iteration's labels are checkpointed to the session's
-    checkpoint folder, so the plan does not grow with the number of iterations and a lost
-    executor only repeats the current iteration.
+    Each product's component is the smallest product id reachable from it, with the number
+    of products in it.  Linking every product of a basket to the smallest one connects the
+    basket without forming its pairs.
     """
-    edges = baskets(order_lines).checkpoint()
-    labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint()
-    while True:
-        order_labels = (
-            edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("olabel"))
-        )
-        offered = (
-            edges.join(order_labels, "order_id")
-            .groupBy("product_id")
-            .agg(F.min("olabel").alias("offered"))
-        )
-        updated = (
-            labels.join(offered, "product_id", "left")
-            .select(
-                "product_id",
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-                (F.col("offered") < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("changed")).count()
-        labels = updated.select("product_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "product_id", F.col("label").alias("component"), "component_size"
+    items = baskets(order_lines)
+    smallest = items.groupBy("order_id").agg(F.min("product_id").alias("b"))
+    links = items.join(smallest, "order_id").select(F.col("product_id").alias("a"), "b")
+    linked = connected_components(links).withColumnRenamed("node", "product_id")
+    labels = items.select("product_id").distinct().join(linked, "product_id", "left").select(
+        "product_id", F.coalesce("component", "product_id").alias("component")
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("product_id", "component", "component_size")
 
 
 # Expected-result SQL (DuckDB dialect) over ``order_lines``.
