@@ -56,11 +56,14 @@ def demand_forecast(
     prior_units: float = DEFAULT_PRIOR_UNITS,
 ) -> DataFrame:
     """``(product_id, forecast_date, forecast_units)`` for the ``horizon`` days after
-    ``as_of`` (default: the last day with sales), for every product sold by then."""
+    ``as_of`` (default: the last complete day, which is the
+    one before the latest day with sales), for every product sold by then."""
     daily = daily_units(order_lines, products)
     if as_of is None:
         # One scalar comes back to the driver.
-        as_of = daily.agg(F.max("date")).first()[0]
+        as_of = daily.agg(
+            F.greatest(F.min("date"), F.date_sub(F.max("date"), 1))
+        ).first()[0]
         if as_of is None:
             return daily.select(
                 "product_id",
