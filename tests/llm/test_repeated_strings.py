@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.rows import SCHEMA, odd_documents, prose
 from tezgah.llm import repeated_strings
-from tezgah.llm.repeated_strings import cut_repeats, suffix_order
+from tezgah.llm.repeated_strings import cut_repeats, string_ranks, suffix_order
 
 
 def plain_cut(texts, length=200):
@@ -30,7 +30,8 @@ def test_suffixes_are_ordered_in_two_stages():
     rng = random.Random(1)
     for letters in ("ab", "abcdefgh", "a"):
         text = "".join(rng.choices(letters, k=300)).encode() + b"aaaa" * 30 + b"\0"
-        order = suffix_order(np.frombuffer(text, np.uint8), 200)
+        raw = np.frombuffer(text, np.uint8)
+        order = suffix_order(raw, string_ranks(raw))
         assert sorted(order.tolist()) == list(range(len(text)))
         suffixes = [text[i : i + 200] for i in order]
         assert suffixes == sorted(suffixes)

@@ -35,6 +35,8 @@ GRAMS = LENGTH - GRAM + 1
 BEFORE = GRAMS - 1
 #: Bytes of a text hashed at a time.
 CHUNK = 1 << 20
+#: Bytes that the suffix sort compares at a time.
+STEP = 80
 #: Different contexts of one gram that a suffix array takes; beyond that their strings are
 #: counted one by one, which any number of tasks can share.
 CONTEXTS = 20_000
@@ -101,29 +103,28 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def suffix_order(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
-    """All suffixes of text (uint8, ending in 0) in the order of their first ``depth`` bytes."""
+def suffix_order(text: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """All suffixes of text (uint8, ending in 0) in the order of their first LENGTH bytes.
+
+    ``ranks`` orders the strings of STEP bytes that start at each place.
+    """
     n = len(text)
-    words = _eight_bytes(text)
     # A suffix is smaller than its successor if the next byte that differs is larger.
     change = np.flatnonzero(np.append(text[1:] != text[:-1], True))
     following = change[np.searchsorted(change, np.arange(n))]
     small = np.where(following + 1 < n, text[np.minimum(following + 1, n - 1)] > text, True)
 
-    # First stage: compare these suffixes, eight bytes at a time while any are equal.
+    # First stage: compare these suffixes, STEP bytes at a time while any are equal.
     direct = np.flatnonzero(small)
-    direct = direct[np.argsort(words[direct], kind="stable")]
-    new = np.append(True, words[direct[1:]] != words[direct[:-1]])
-    for seen in range(8, depth, 8):
+    direct = direct[np.argsort(ranks[direct])]
+    new = np.append(True, ranks[direct[1:]] != ranks[direct[:-1]])
+    for seen in range(STEP, LENGTH, STEP):
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
-        if not len(tied):
-            break
-        group = np.cumsum(new)[tied]
         suffix = direct[tied]
-        word = words[np.minimum(suffix + seen, n - 1)]
-        order = np.lexsort((word, group))
-        direct[tied], word = suffix[order], word[order]
-        new[tied[1:]] |= word[1:] != word[:-1]
+        keys = np.cumsum(new)[tied] * (n + 1) + ranks[np.minimum(suffix + seen, n - 1)]
+        order = np.argsort(keys)
+        direct[tied], keys = suffix[order], keys[order]
+        new[tied[1:]] |= keys[1:] != keys[:-1]
 
     # Second stage: scan the buckets; each sorted suffix places the larger one before it.
     sizes = np.bincount(text, minlength=256)
@@ -155,13 +156,32 @@ def suffix_order(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     return out
 
 
-def _eight_bytes(text: np.ndarray) -> np.ndarray:
-    """At every place, the next eight bytes as one number (zeros beyond the end)."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    words = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        words = (words << np.uint64(8)) | padded[i : i + len(text)]
-    return words
+def string_ranks(text: np.ndarray) -> np.ndarray:
+    """Numbers that order the strings of STEP bytes at every place, from those half as long."""
+    n = len(text)
+    padded = np.concatenate([text, np.zeros(5, np.uint8)]).astype(np.uint64)
+    words = np.zeros(n, np.uint64)
+    for i in range(5):
+        words = (words << np.uint64(8)) | padded[i : i + n]
+    ranks, size = _dense(words, 40), 5
+    while size < STEP:
+        after = np.concatenate([ranks[size:] + np.uint64(1), np.zeros(min(size, n), np.uint64)])
+        ranks = _dense(ranks * np.uint64(n + 1) + after, 2 * n.bit_length())
+        size *= 2
+    return ranks.astype(np.int64)
+
+
+def _dense(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The rank of each key among the different ones; keys have so many bits."""
+    place = np.uint64(len(keys).bit_length())
+    if bits + int(place) > 64:
+        return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+    # Sorting numbers that hold key and place is much faster than sorting places by key.
+    order = np.sort((keys << place) | np.arange(len(keys), dtype=np.uint64))
+    sorted_keys = order >> place
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order & ((np.uint64(1) << place) - np.uint64(1))] = np.cumsum(np.append(False, sorted_keys[1:] != sorted_keys[:-1]))
+    return ranks
 
 
 def repeats(contexts: list[bytes], places: np.ndarray) -> np.ndarray:
@@ -175,13 +195,13 @@ def repeats(contexts: list[bytes], places: np.ndarray) -> np.ndarray:
     begins = np.cumsum(sizes + 1) - sizes - 1
     inside = np.zeros(len(text), bool)
     inside[expand(begins, np.maximum(sizes - LENGTH + 1, 0))] = True
-    order = suffix_order(text)
+    ranks = string_ranks(text)
+    order = suffix_order(text, ranks)
     order = order[inside[order]]
-    # Common prefixes of neighbours: equal while all their words are equal.
-    words = _eight_bytes(text)
+    # Common prefixes of neighbours reach LENGTH if strings that cover it are equal.
     equal = np.arange(1, len(order))
-    for seen in range(0, LENGTH, 8):
-        equal = equal[words[order[equal] + seen] == words[order[equal - 1] + seen]]
+    for seen in (*range(0, LENGTH - STEP, STEP), LENGTH - STEP):
+        equal = equal[ranks[order[equal] + seen] == ranks[order[equal - 1] + seen]]
     new = np.ones(len(order), bool)
     new[equal] = False
     starts = np.flatnonzero(new)
@@ -225,24 +245,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (start, end in bytes) covered by repeated strings: columns _id, _of, start, end."""
     docs = _row(docs.select("doc_id", "text"))
     found = _all_anchors(docs)
-    several = found.groupBy("gram").count().where(F.col("count") > 1).select("gram")
+    # Both sides of each join come straight from a table, so that Spark can split a hot gram.
+    several = stored(found.groupBy("gram").count().where(F.col("count") > 1).select("gram"), "repeated-grams")
     likely = stored(found.join(several, "gram", "left_semi"), "anchors")
 
-    kinds = likely.groupBy("gram", "context").agg(
+    kinds = stored(likely.groupBy("gram", "context").agg(
         F.count("*").alias("copies"), F.min_by(F.struct("doc_id", "_row", "at"), F.struct("_row", "at")).alias("one")
-    )
-    per_gram = kinds.groupBy("gram").agg(
+    ), "contexts")
+    differing = stored(kinds.groupBy("gram").agg(
         F.count("*").alias("contexts"), F.count_if(F.col("copies") == 1).alias("single")
-    )
-    kinds = stored(kinds.join(per_gram, "gram"), "contexts")
+    ).where("contexts > 1 and single > 0").select("gram", "contexts"), "differing-grams")
 
     whole = likely.join(kinds.where("copies > 1").select("gram", "context"), ["gram", "context"], "left_semi")
     whole = whole.select(
         F.col("doc_id").alias("_id"), F.col("_row").alias("_of"),
         (F.col("at") - BEFORE).alias("start"), (F.col("at") + LENGTH).alias("end"),
     )
-    differing = kinds.where("contexts > 1 and single > 0")
-    texts = stored(_context_texts(docs, differing), "context-texts")
+    texts = stored(_context_texts(docs, kinds.join(differing, "gram")), "context-texts")
     sorted_ = texts.where(F.col("contexts") <= CONTEXTS)
     counted = texts.where(F.col("contexts") > CONTEXTS)
     return whole.union(_by_suffix_arrays(sorted_)).union(_by_counting(counted))
