@@ -36,9 +36,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of every group of near copies."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["group"]).select(*docs.columns)
+    # Groups are found without carrying texts along; a key names each row, whatever its id.
+    key = F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text").cast("binary"))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicate_groups(keyed.select("doc_id", "text", "_key"), drop_text=True)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["group"])
+    return keyed.join(first.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
