@@ -53,12 +53,15 @@ def test_cuts_what_counting_every_string_cuts(spark, monkeypatch, contexts):
     assert sorted(got) == sorted(plain_cut([r[1] for r in rows]))
 
 
-def test_long_text_is_hashed_in_chunks(monkeypatch):
-    raw = np.frombuffer(prose(random.Random(2), 3000).encode(), np.uint8)
-    whole = [x.tolist() for x in repeated_strings.anchors(raw)]
-    monkeypatch.setattr(repeated_strings, "CHUNK", 1000)
-    assert [x.tolist() for x in repeated_strings.anchors(raw)] == whole
-    assert np.diff(whole[0]).max() <= 169
+@pytest.mark.parametrize("chunk", [1 << 20, 1000])
+def test_every_string_has_one_context(monkeypatch, chunk):
+    monkeypatch.setattr(repeated_strings, "CHUNK", chunk)
+    text = prose(random.Random(2), 2000).encode() + b"aaaa" * 100 + b"abcd" * 100
+    start, end, grams, contexts = repeated_strings.anchors(np.frombuffer(text, np.uint8))
+    assert np.array_equal(np.concatenate([np.arange(a, b - 199) for a, b in zip(start, end)]), np.arange(len(text) - 199))
+    # Equal contexts have equal hashes, and different ones don't.
+    assert len(set(contexts.tolist())) == len({text[a:b] for a, b in zip(start, end)})
+    assert all(len(repeated_strings.anchors(np.frombuffer(text[:n], np.uint8))[0]) == (n > 199) for n in (0, 31, 199, 200))
 
 
 def test_empty_table(spark):

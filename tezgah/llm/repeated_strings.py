@@ -1,9 +1,9 @@
 """Cut byte strings that a corpus holds more than once, down to a least length.
 
 A suffix array of the whole corpus would copy it many times over, so only places that can
-repeat are sorted.  Of every 200 bytes the gram of 32 bytes with the smallest hash is an
-anchor; equal strings have equal anchors, so anchors whose gram occurs once drop out.  The
-bytes around an anchor that a repeat could take in are its context:
+repeat are sorted.  The anchor of a string of 200 bytes is its gram of 32 bytes with the
+smallest hash; equal strings have equal anchors, so strings whose anchor occurs once drop
+out.  Neighbouring strings with one anchor make up its context:
 
 - equal contexts are repeats as a whole, and counting their hashes finds them;
 - contexts that differ meet the others with their gram in a suffix array, whose adjacent
@@ -30,9 +30,8 @@ from tezgah.session import stored
 #: Repeated strings of so many bytes are cut.
 LENGTH = 200
 GRAM = 32
-#: Grams in a string of LENGTH bytes, and how far before an anchor such a string can start.
+#: Grams in a string of LENGTH bytes.
 GRAMS = LENGTH - GRAM + 1
-BEFORE = GRAMS - 1
 #: Bytes of a text hashed at a time.
 CHUNK = 1 << 20
 #: Bytes that the suffix sort compares at a time.
@@ -49,7 +48,8 @@ _BASE = int(_random.integers(2**40, 2**62)) | 5
 _UNBASE = pow(_BASE, -1, 2**64)
 
 ANCHOR = T.StructType([
-    T.StructField("at", T.IntegerType()), T.StructField("gram", T.LongType()), T.StructField("context", T.LongType()),
+    T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+    T.StructField("gram", T.LongType()), T.StructField("context", T.LongType()),
 ])
 SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 
@@ -60,41 +60,32 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-_UP, _DOWN = (_powers(b, CHUNK + 2 * LENGTH + BEFORE + 1) for b in (_BASE, _UNBASE))
+_UP, _DOWN = (_powers(b, CHUNK + LENGTH) for b in (_BASE, _UNBASE))
 
 
-def _sliding(best: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
-    """The best of every ``width`` neighbours, from running bests over blocks of that width."""
-    pad = -len(x) % width
-    blocks = np.concatenate([x, np.repeat(x[-1:], pad)]).reshape(-1, width)
-    ahead = best.accumulate(blocks, axis=1).ravel()
-    behind = best.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+def _smallest(x: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours, from running ones over blocks of that width."""
+    blocks = np.concatenate([x, np.repeat(x[-1:], -len(x) % width)]).reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     n = len(x) - width + 1
-    return best(behind[:n], ahead[width - 1 : width - 1 + n])
+    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places, gram hashes and context hashes of all anchors of a text's bytes."""
-    found = []
-    for start in range(0, max(0, len(raw) - GRAM + 1), CHUNK):
-        first = max(0, start - BEFORE)
-        part = raw[first : start + CHUNK + LENGTH + BEFORE]
+def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, gram hash and hash of the context of each anchor of a text's bytes."""
+    found = [(np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2]
+    for first in range(0, len(raw) - LENGTH + 1, CHUNK):
+        part = raw[first : first + CHUNK + LENGTH - 1]
         n = len(part)
-        if n < LENGTH:
-            continue
         # Hashes of any stretch follow from sums of letters times powers of the base.
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[part] * _UP[:n])])
-        stretch = lambda a, b: _mixed((sums[b] - sums[a]) * _DOWN[a])
-        places = np.arange(n - GRAM + 1)
-        grams = stretch(places, places + GRAM)
-        smallest = _sliding(np.minimum, grams, GRAMS)
-        edge = np.zeros(BEFORE, np.uint64)
-        at = np.flatnonzero(grams == _sliding(np.maximum, np.concatenate([edge, smallest, edge]), GRAMS))
-        at = at[(at + first >= start) & (at + first < start + CHUNK)]
-        around = stretch(np.maximum(at - BEFORE, 0), np.minimum(at + LENGTH, n))
-        found.append((at + first, grams[at], around))
-    if not found:
-        return (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64))
+        grams = _mixed((sums[GRAM:] - sums[:-GRAM]) * _DOWN[: n - GRAM + 1])
+        anchor = _smallest(grams, GRAMS)
+        # The next string has another anchor if the hash changes or the gram stays behind.
+        start = np.append(0, np.flatnonzero((anchor[1:] != anchor[:-1]) | (grams[: n - LENGTH] == anchor[:-1])) + 1)
+        end = np.append(start[1:], len(anchor)) + LENGTH - 1
+        found.append((start + first, end + first, anchor[start], _mixed((sums[end] - sums[start]) * _DOWN[start])))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -166,7 +157,8 @@ def string_ranks(text: np.ndarray) -> np.ndarray:
     ranks, size = _dense(words, 40), 5
     while size < STEP:
         after = np.concatenate([ranks[size:] + np.uint64(1), np.zeros(min(size, n), np.uint64)])
-        ranks = _dense(ranks * np.uint64(n + 1) + after, 2 * n.bit_length())
+        bits = int(ranks.max() + np.uint64(1)).bit_length()
+        ranks = _dense((ranks << np.uint64(bits)) | after, 2 * bits)
         size *= 2
     return ranks.astype(np.int64)
 
@@ -227,10 +219,10 @@ def _all_anchors(docs: DataFrame) -> DataFrame:
     def prepare():
         def compute(texts):
             found = [anchors(np.frombuffer(t.encode(), np.uint8)) for t in texts]
-            ends = np.cumsum([0, *[len(at) for at, _, _ in found]]).astype(np.int32)
-            at, grams, contexts = (np.concatenate(x) for x in zip(*found))
+            ends = np.cumsum([0, *[len(x[0]) for x in found]]).astype(np.int32)
+            start, end, grams, contexts = (np.concatenate(x) for x in zip(*found))
             flat = pa.StructArray.from_arrays(
-                [pa.array(at.astype(np.int32)), pa.array(grams.view(np.int64)), pa.array(contexts.view(np.int64))],
+                [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(grams.view(np.int64)), pa.array(contexts.view(np.int64))],
                 names=ANCHOR.names,
             )
             return [pa.ListArray.from_arrays(pa.array(ends), flat)]
@@ -250,17 +242,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     likely = stored(found.join(several, "gram", "left_semi"), "anchors")
 
     kinds = stored(likely.groupBy("gram", "context").agg(
-        F.count("*").alias("copies"), F.min_by(F.struct("doc_id", "_row", "at"), F.struct("_row", "at")).alias("one")
+        F.count("*").alias("copies"), F.min_by(F.struct("doc_id", "_row", "start", "end"), F.struct("_row", "start")).alias("one")
     ), "contexts")
     differing = stored(kinds.groupBy("gram").agg(
         F.count("*").alias("contexts"), F.count_if(F.col("copies") == 1).alias("single")
     ).where("contexts > 1 and single > 0").select("gram", "contexts"), "differing-grams")
 
     whole = likely.join(kinds.where("copies > 1").select("gram", "context"), ["gram", "context"], "left_semi")
-    whole = whole.select(
-        F.col("doc_id").alias("_id"), F.col("_row").alias("_of"),
-        (F.col("at") - BEFORE).alias("start"), (F.col("at") + LENGTH).alias("end"),
-    )
+    whole = whole.select(F.col("doc_id").alias("_id"), F.col("_row").alias("_of"), "start", "end")
     texts = stored(_context_texts(docs, kinds.join(differing, "gram")), "context-texts")
     sorted_ = texts.where(F.col("contexts") <= CONTEXTS)
     counted = texts.where(F.col("contexts") > CONTEXTS)
@@ -271,17 +260,15 @@ def _context_texts(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """The bytes of one copy of each context, fetched document by document."""
     wanted = kinds.select("gram", "contexts", "copies", "one.*").groupBy(
         F.col("doc_id").alias("_id"), F.col("_row").alias("_of")
-    ).agg(F.collect_list(F.struct("gram", "contexts", "copies", "at")).alias("wanted"))
+    ).agg(F.collect_list(F.struct("gram", "contexts", "copies", "start", "end")).alias("wanted"))
     # Rows that are equal all match; one of them is enough.
     joined = docs.join(wanted, _same_row(docs, wanted)).select("_id", "_of", "wanted", F.col("text").cast("binary").alias("raw"))
-    start = F.greatest(F.col("at") - BEFORE, F.lit(0))
-    return (
-        joined.select("_id", "_of", "raw", F.inline("wanted"))
-        .select("_id", "_of", "gram", "contexts", "copies", start.alias("start"), F.substring(F.col("raw"), start + 1, F.col("at") + LENGTH - start).alias("bytes"))
+    return joined.select("_id", "_of", "raw", F.inline("wanted")).select(
+        "_id", "_of", "gram", "contexts", "copies", "start",
+        F.substring(F.col("raw"), F.col("start") + 1, F.col("end") - F.col("start")).alias("bytes"),
     )
 
 
-
 def _by_suffix_arrays(texts: DataFrame) -> DataFrame:
     """Repeats among the contexts of each gram; many grams share one suffix array."""
     id_type = texts.schema["_id"].dataType
@@ -328,7 +315,7 @@ def _whole_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
                 yield pa.Table.from_batches(held).combine_chunks()
                 held, size = [], 0
             held.append(batch.slice(rows[0], len(rows)))
-            size += len(rows) * (LENGTH + BEFORE)
+            size += len(rows) * (LENGTH + GRAMS // 2)
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
