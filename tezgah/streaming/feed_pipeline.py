@@ -47,8 +47,8 @@ CLEAN_COLUMNS = ("record_id", "received_at", *schemas.ORDER_LINE_FIELDS)
 
 OUTPUTS = ("enriched", "price_changes", "product_summary", "daily_product_sales")
 
-# Day partition of lines whose order date is null or empty.
-NO_DAY = "none"
+# Lines whose order date holds no real calendar day share this many partitions.
+UNDATED_PARTITIONS = 16
 
 CLEAN_BATCH = StructType(
     [
@@ -86,9 +86,15 @@ ENRICHED_TABLE = StructType(
 
 
 def day_partition() -> Column:
-    """The clean table's partition value: the order's day key, or ``none``."""
-    day = dates.day_of()
-    return F.when(day.isNull() | (day == F.lit("")), F.lit(NO_DAY)).otherwise(day)
+    """The clean table's partition value: the order's calendar day.
+
+    Any other date text is dealt over a fixed number of partitions, so a feed full of
+    malformed dates can't create a folder for each of them.
+    """
+    undated = F.pmod(F.xxhash64("order_date"), F.lit(UNDATED_PARTITIONS))
+    return F.when(dates.valid_day(), dates.day_of()).otherwise(
+        F.concat(F.lit("undated-"), undated.cast("string"))
+    )
 
 
 def read_feed_stream(
@@ -171,7 +177,7 @@ class FeedPipeline:
         ).persist()
         clean_batch = self._batch_path(self.clean_path, batch_id, attempt)
         try:
-            # Distinct days of one micro-batch: a handful of values.
+            # Distinct calendar days of one micro-batch, and the few undated partitions.
             days = [r.day for r in firsts.select("day").distinct().collect()]
             stored = self._stored_before(batch_id, days)
             new_lines = (
@@ -190,7 +196,7 @@ class FeedPipeline:
         if self.tables:
             touched = self.store.write_batch(lines.select(*schemas.ORDER_LINE_FIELDS), batch_id)
             for table in self.tables.values():
-                table.refresh(self.store, self.products, touched, batch_id)
+                table.refresh(self.store, self.products, touched)
         # The batch counts once everything it feeds has been written.
         self.log.commit("clean", attempt, batch_id=batch_id)
 
