@@ -26,10 +26,10 @@ from tezgah.functions import status as st
 from tezgah.operators.enrich import with_copies
 
 DEFAULT_HORIZON = 7
-DEFAULT_HISTORY_DAYS = 28
-DEFAULT_ALPHA = 0.3
+DEFAULT_HISTORY_DAYS = 56
+DEFAULT_ALPHA = 0.05
 DEFAULT_SEASON_WEEKS = 8
-DEFAULT_PRIOR_UNITS = 2.0
+DEFAULT_PRIOR_UNITS = 200.0
 
 
 def daily_units(order_lines: DataFrame, products: DataFrame) -> DataFrame:
