@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable
 
 import ahocorasick
@@ -67,6 +68,7 @@ class Codec:
             self.longest.add_word(token, token)
         self.longest.make_automaton()
         self.compatible: dict[tuple[str, str], bool] = {}
+        self.prefixes: dict[str, str | None] = {}
         self.known: dict[str, bytes] = {}
 
         size = max([*self.ids.values(), *self.special.values()]) + 1
@@ -106,17 +108,24 @@ class Codec:
 
     def shorter(self, token: str) -> str | None:
         """The longest token that is a proper prefix of this one."""
-        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.reached), None)
+        if token not in self.prefixes:
+            cut = (token[:n] for n in range(len(token) - 1, 0, -1))
+            self.prefixes[token] = next((t for t in cut if t in self.reached), None)
+        return self.prefixes[token]
 
     def tokens(self, piece: str) -> list[str]:
         """The tokens of one piece, given as one character a byte."""
         matches = [token for _, token in self.longest.iter_long(piece)]
-        if all(self.fits(a, b) for a, b in zip(matches, matches[1:])):
+        for n, pair in enumerate(zip(matches, matches[1:]), 1):
+            if not (self.compatible.get(pair) or self.fits(*pair)):
+                break
+        else:
             return matches
         longest_at = lambda at: next(self.longest.iter_long(piece, at))[1]
-        done: list[str] = []
+        # What comes before the first pair that doesn't fit can stay for now.
+        done, token = matches[:n], matches[n]
+        at = sum(map(len, done))
         dead: set[int] = set()  # ends that no valid encoding of a prefix goes on from
-        at, token = 0, matches[0]
         while True:
             end = at + len(token)
             if end not in dead and (not done or self.fits(done[-1], token)):
@@ -145,13 +154,17 @@ class Codec:
         known = self.known
         if len(known) >= REMEMBERED:
             known.clear()
-        parts = []
-        for piece in self.pieces.findall(text):
-            if (ids := known.get(piece)) is None:
-                ids = np.array([self.ids[t] for t in self.tokens(piece.encode().decode("latin-1"))], np.int32).tobytes()
-                if len(piece) < 64:
-                    known[piece] = ids
-            parts.append(ids)
+        pieces = self.pieces.findall(text)
+        parts = list(map(known.get, pieces))
+        if None in parts:
+            for i, piece in enumerate(pieces):
+                if parts[i] is None and (ids := known.get(piece)) is None:
+                    tokens = self.tokens(piece.encode().decode("latin-1"))
+                    ids = array("i", [self.ids[t] for t in tokens]).tobytes()
+                    if len(piece) < 64:
+                        known[piece] = ids
+                if parts[i] is None:
+                    parts[i] = ids
         return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
