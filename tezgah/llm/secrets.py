@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings that a battery of tests finds random.
 
-A long string of letters and digits is read in the smallest alphabet that holds it (hex,
-base 32 or base 64).  Three tests then ask whether its symbols look drawn at random: their
+A long string of letters and digits is read in the smallest alphabet that holds it, from
+hex to base 64.  Three tests then ask whether its symbols look drawn at random: their
 frequencies (chi-squared), their runs above and below the middle of the alphabet, and the
 correlation of neighbours.  Words and identifiers fail clearly.  What counts as failing is
 settled per length class with the Benjamini-Hochberg procedure over the whole corpus, since
@@ -38,14 +38,25 @@ MIN_ASSIGNED = 6
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 #: Share of random strings among those dismissed, at most.
 FALSE_DISCOVERIES = 0.05
-#: Alphabets from the smallest to the largest; the last one takes both kinds of base 64.
+#: Letters from the commonest in texts to the rarest: random keys use all alike, whereas words
+#: crowd into the first part of an alphabet in this order.
+LOWER = "etaoinshrdlcumwfgypbvkjxqz"
+UPPER = LOWER.upper()
+#: Alphabets from the smallest to the largest.
 ALPHABETS = {
     "hex": string.digits + "abcdef",
     "upper hex": string.digits + "ABCDEF",
-    "base 32": string.ascii_uppercase + "234567",
-    "base 64": string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/-_",
+    "base 32": UPPER + "234567",
+    "lower base 32": LOWER + "234567",
+    "lower": LOWER + string.digits,
+    "upper": UPPER + string.digits,
+    "letters": LOWER + UPPER,
+    "letters and digits": LOWER + UPPER + string.digits,
+    "base 64": LOWER + UPPER + string.digits + "+/",
 }
-_CODES = {name: {c: min(i, 63) for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
+_CODES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
+# Both kinds of base 64 share their last two codes.
+_CODES["base 64"] |= {"-": 62, "_": 63}
 
 #: Steps of -log10(p) in which the corpus is counted, and the last of them.
 STEPS_PER_POWER, LAST_STEP = 10, 400
@@ -74,12 +85,12 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 def randomness(text: str) -> float:
     """How likely symbols drawn at random look at least as uneven as this string, 0 to 1."""
     name = next(n for n, codes in _CODES.items() if all(c in codes for c in text))
-    size = min(64, len(ALPHABETS[name]))
+    size = len(ALPHABETS[name])
     x = np.array([_CODES[name][c] for c in text])
     n = len(x)
-    # Uniformity over equal cells, with about five symbols expected in each.
-    cells = next(c for c in (64, 32, 16, 8, 4, 2) if c <= size and (n >= 5 * c or c == 2))
-    expected = n / cells
+    # Uniformity over cells of about equal size, with about five symbols expected in each.
+    cells = next(c for c in (size, 32, 16, 8, 4, 2) if c <= size and (n >= 5 * c or c == 2))
+    expected = np.bincount(np.arange(size) * cells // size) * (n / size)
     chi2 = float((((np.bincount(x * cells // size, minlength=cells) - expected) ** 2) / expected).sum())
     free = cells - 1
     z = ((chi2 / free) ** (1 / 3) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free))
