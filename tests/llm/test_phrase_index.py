@@ -1,9 +1,10 @@
+import random
 import re
 
 import pytest
 
 from tests.llm.rows import SCHEMA, odd_documents
-from tezgah.llm.phrase_index import find_phrases
+from tezgah.llm.phrase_index import Phrases, find_phrases
 
 
 def plain_words(text):
@@ -11,6 +12,18 @@ def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
+def least_edits(window, words):
+    """Words to replace, insert or leave out until the window stands somewhere in the text."""
+    column = list(range(len(window) + 1))
+    best = column[-1]
+    for word in words:
+        above, column = column, [0]
+        for i, own in enumerate(window):
+            column.append(min(above[i] + (own != word), above[i + 1] + 1, column[i] + 1))
+        best = min(best, column[-1])
+    return best
+
+
 def plain_overlap(text, items):
     """Hit positions, items found exactly, and items with at most a fifth of a window wrong."""
     words, hit, exact, near = plain_words(text), set(), set(), set()
@@ -19,12 +32,11 @@ def plain_overlap(text, items):
         size = min(10, len(own))
         for i in range(len(own) - size + 1 if own else 0):
             for at in range(len(words) - size + 1):
-                wrong = sum(a != b for a, b in zip(own[i : i + size], words[at : at + size]))
-                if not wrong:
+                if own[i : i + size] == words[at : at + size]:
                     hit.update(range(at, at + size))
                     exact.add(item_id)
-                elif wrong <= size // 5:
-                    near.add(item_id)
+            if item_id not in near and least_edits(own[i : i + size], words) <= size // 5:
+                near.add(item_id)
     return len(words), hit, exact, near - exact
 
 
@@ -51,6 +63,34 @@ def test_overlap_equals_sliding_every_window(spark, block_bytes):
     assert any(x[3] for x in got) and any(x[4] for x in got)
 
 
+def test_near_matches_belong_to_their_own_text():
+    item = "one two three four five six seven eight nine ten"
+    texts = {
+        "nothing in common": False,
+        "three four five six seven eight nine ten and more": True,
+        "four five six seven eight nine ten and more": False,
+        "so one two three four five six seven eight": True,
+        "one two three four five new six seven eight nine ten": True,
+        "one two three four six seven eight nine ten": True,
+        "one two a three b four c five six seven eight nine ten": False,
+        "": False,
+    }
+    phrases = Phrases([("a", item)])
+    for order in (list(texts), list(texts)[::-1], list(texts)[1:]):
+        assert [bool(near) for _, _, _, near in phrases.search(order)] == [texts[t] for t in order]
+        assert not any(hits or exact for _, hits, exact, _ in phrases.search(order))
+
+
+def test_near_matches_equal_edit_distances():
+    rng = random.Random(3)
+    draw = lambda n: " ".join(rng.choice("abcdef") for _ in range(n))
+    items = [(i, draw(rng.randint(3, 14))) for i in range(12)]
+    texts = [draw(rng.randint(0, 25)) for _ in range(300)]
+    phrases = Phrases(items)
+    for text, (n, _, exact, near) in zip(texts, phrases.search(texts)):
+        assert (n, exact, near - exact) == (plain_overlap(text, items)[0], *plain_overlap(text, items)[2:])
+
+
 def test_empty_benchmark_and_documents(spark):
     docs = spark.createDataFrame(odd_documents()[:3], SCHEMA)
     none = spark.createDataFrame([], "item_id long, text string")

@@ -50,8 +50,8 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Phrases:
     """The windows of a block of benchmark items, as word numbers.
 
-    A near match has at most one word in five out of place, so one of a window's rarest
-    words (one more than may be missing) always stands in its place: looking those up
+    A near match differs by at most one replaced, missing or inserted word in five, so one of
+    a window's rarest words (one more than may be missing) is always there: looking those up
     finds every exact and every near match.
     """
 
@@ -73,8 +73,9 @@ class Phrases:
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, list[tuple[int, int]], set, set]]:
         """For each text: its number of words, hit spans, and the items found exactly and nearly."""
-        gap, get = [-1] * self.longest, self.numbers.get
-        column: list[int] = []
+        # Gaps around each text are wider than any match that reaches into them.
+        gap, get = [-1] * (self.longest + self.longest // 5), self.numbers.get
+        column = [*gap]
         begins, sizes = [], []
         for text in texts:
             found = words(text)
@@ -92,9 +93,9 @@ class Phrases:
         exact: list[set] = [set() for _ in texts]
         near: list[set] = [set() for _ in texts]
         for windows, owners in self.windows:
-            for window, start, misses in self._places(windows, at, postings, first, lengths):
-                docs = np.searchsorted(starts, start, side="right") - 1
-                whole = misses == 0
+            for window, start, whole in self._places(windows, at, postings, first, lengths):
+                # A match can start in the gap before its text, but its middle can't lie there.
+                docs = np.searchsorted(starts, start + windows.shape[1] // 2, side="right") - 1
                 np.add.at(covered, start[whole], 1)
                 np.add.at(covered, start[whole] + windows.shape[1], -1)
                 for doc, w, right in zip(docs.tolist(), window.tolist(), whole.tolist()):
@@ -107,7 +108,7 @@ class Phrases:
             yield sizes[doc], spans, exact[doc], near[doc]
 
     def _places(self, windows, at, postings, first, lengths):
-        """Blocks of (window, start, words out of place) of all exact and near matches."""
+        """Blocks of (window, start, whether exact) of all exact and near matches."""
         size = windows.shape[1]
         may_miss = size // 5
         rarest = np.argsort(lengths[windows], axis=1, kind="stable")[:, : may_miss + 1]
@@ -122,16 +123,22 @@ class Phrases:
                 continue
             start = postings[expand(lists[part], n)] - np.repeat(offsets[part], n)
             window = np.repeat(row[part], n)
-            inside = (start >= 0) & (start + size <= len(at))
-            places = np.unique(window[inside] * len(at) + start[inside])
+            places = np.unique(window * len(at) + start)
             window, start = places // len(at), places % len(at)
-            misses = np.zeros(len(places), np.int8)
+            # Edit distances to the text up to each of the nearest shifts; any of them can begin.
+            edits = np.zeros((2 * may_miss + 1, len(places)), np.int8)
             for k in range(size):
-                misses += at[start + k] != windows[window, k]
+                word = windows[window, k]
+                missing = edits[1:] + 1
+                for shift in range(len(edits)):
+                    edits[shift] += at[start + (k + shift - may_miss)] != word
+                np.minimum(edits[:-1], missing, out=edits[:-1])
+                for shift in range(1, len(edits)):
+                    np.minimum(edits[shift], edits[shift - 1] + 1, out=edits[shift])
                 if k >= may_miss:
-                    left = misses <= may_miss
-                    window, start, misses = window[left], start[left], misses[left]
-            yield window, start, misses
+                    left = edits.min(axis=0) <= may_miss
+                    window, start, edits = window[left], start[left], edits[:, left]
+            yield window, start, edits[may_miss] == 0
 
 
 def _blocks(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str | None, str]]]:
@@ -154,7 +161,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bl
     ``n_words``: words of the text.  ``hits``: maximal runs of words (start, end exclusive)
     inside an occurrence of a window of ``window`` consecutive item words; a shorter item is
     one window.  ``item_ids``: items with such a window.  ``near_item_ids``: further items
-    with a window of which at most one word in five is out of place.
+    with a window that the text holds but for one replaced, missing or inserted word in five.
 
     Null and empty texts have no words, and an empty benchmark hits nothing.  Items without
     an id hit words but are not listed; repeated items count once.  Rows of docs are judged
