@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_folder
@@ -66,3 +67,23 @@ def test_forecast_beats_the_mean_of_the_last_week(spark):
         ours, plain = ours + row[0], plain + row[1]
     daily.unpersist()
     assert ours < plain
+
+
+def test_products_first_sold_on_the_latest_day_have_a_forecast(spark):
+    lines = spark.createDataFrame(
+        [("old", f"2023-01-{day:02}T09:00:00", "Created") for day in range(1, 11)]
+        + [("new", "2023-01-10T09:00:00", "Created")] * 3,
+        "product_id string, order_date string, status string",
+    )
+    products = spark.createDataFrame([("old",), ("new",)], "productid string")
+    found = forecast.demand_forecast(lines, products).collect()
+    days = [datetime.date(2023, 1, day) for day in range(10, 17)]
+    for product in ("old", "new"):
+        assert sorted(r.forecast_date for r in found if r.product_id == product) == days
+    assert all(r.forecast_units > 0 for r in found)
+    earlier = forecast.demand_forecast(lines, products, as_of=datetime.date(2023, 1, 9)).collect()
+    assert {r.product_id for r in earlier} == {"old"}
+    # The open day of a product with a history stays out of its forecast.
+    old = lambda rows: {r.forecast_date: r.forecast_units for r in rows if r.product_id == "old"}
+    # Sums of fractions depend on the order of the rows in their last digits.
+    assert old(found) == pytest.approx(old(earlier), rel=1e-12)

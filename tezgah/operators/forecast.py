@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tezgah.functions import dates
@@ -56,10 +56,15 @@ def demand_forecast(
     prior_units: float = DEFAULT_PRIOR_UNITS,
 ) -> DataFrame:
     """``(product_id, forecast_date, forecast_units)`` for the ``horizon`` days after
-    ``as_of`` (default: the last complete day, which is the
-    one before the latest day with sales), for every product sold by then."""
+    ``as_of``, for every product sold by then.
+
+    By default ``as_of`` is the day before the latest day with sales, which may still be
+    open.  Products first sold on that latest day have no other history, so their sales
+    count as if made on ``as_of``: every product with sales gets a forecast.
+    """
     daily = daily_units(order_lines, products)
-    if as_of is None:
+    every_product = as_of is None
+    if every_product:
         # One scalar comes back to the driver.
         as_of = daily.agg(
             F.greatest(F.min("date"), F.date_sub(F.max("date"), 1))
@@ -71,8 +76,12 @@ def demand_forecast(
                 F.col("units").cast("double").alias("forecast_units"),
             ).limit(0)
     cutoff = F.lit(as_of).cast("date")
-    history = daily.where(F.col("date") <= cutoff).withColumn(
-        "age", F.datediff(cutoff, F.col("date"))
+    known = F.col("date") <= cutoff
+    if every_product:
+        daily = daily.withColumn("first_day", F.min("date").over(Window.partitionBy("product_id")))
+        known = known | (F.col("first_day") > cutoff)
+    history = daily.where(known).withColumn(
+        "age", F.greatest(F.datediff(cutoff, F.col("date")), F.lit(0))
     )
     decay = 1.0 - alpha
     weight_total = sum(decay**age for age in range(history_days))
