@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -28,6 +29,20 @@ def test_encoding_equals_the_library_on_random_texts(library):
         assert codec.decode(codec.encode(text)) == text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_texts_without_spaces_take_linear_time(library):
+    with open(PATH, encoding="utf-8") as file:
+        codec = Codec(file.read())
+    rng = random.Random(6)
+    took = []
+    for n in (100_000, 1_000_000):
+        text = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n))
+        start = time.process_time()
+        ids = codec.encode(text)
+        took.append(time.process_time() - start)
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert took[1] < 30 * took[0]
+
+
 def test_rows_come_back_encoded_and_decoded(spark, library):
     docs = spark.createDataFrame(odd_documents(), SCHEMA).selectExpr("*", "'x' as decoded")
     found = encode_texts(docs, PATH).collect()

@@ -67,6 +67,7 @@ class Codec:
         for token in self.reached:
             self.longest.add_word(token, token)
         self.longest.make_automaton()
+        self.most_bytes = max(map(len, self.reached))
         self.compatible: dict[tuple[str, str], bool] = {}
         self.prefixes: dict[str, str | None] = {}
         self.known: dict[str, bytes] = {}
@@ -121,7 +122,8 @@ class Codec:
                 break
         else:
             return matches
-        longest_at = lambda at: next(self.longest.iter_long(piece, at))[1]
+        # The search gets no more than one token's length: it reads its whole argument each time.
+        longest_at = lambda at: next(self.longest.iter_long(piece[at : at + self.most_bytes]))[1]
         # What comes before the first pair that doesn't fit can stay for now.
         done, token = matches[:n], matches[n]
         at = sum(map(len, done))
