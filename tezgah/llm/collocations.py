@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
 #: Bytes of text whose suffixes are packed together, and bytes of text for each route.
-SLICE_BYTES = 8 << 20
-ROUTE_BYTES = 4 << 20
+SLICE_BYTES = 4 << 20
+ROUTE_BYTES = 8 << 20
 #: Suffixes that one task sorts at most.
 TASK_SUFFIXES = 4_000_000
 
@@ -42,84 +43,86 @@ TASK_SUFFIXES = 4_000_000
 _MARKS = b",;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(ascii_uppercase.encode() + _MARKS + b"\t", ascii_lowercase.encode() + b"." * len(_MARKS) + b" ")
 
-PACKS = "route int, suffixes long, words array<string>, codes binary"
+PACKS = "route int, lang string, length int, suffixes long, words binary, codes binary"
 COUNTS = "lang string, phrase string, size int, n long"
 
 
-def suffixes(texts: list[str], langs: list[str], longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct suffixes of all texts: words, columns of places in words, and counts.
+def suffixes(texts: list[str], longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of some texts, and a column of places in words for each suffix.
 
-    The first column is the language, and a place of -1 stands behind the end of a piece.
+    A place of -1 stands behind the end of a piece.
     """
     tokens: list[bytes] = []
-    ends = []
     for text in texts:
         tokens += text.encode().translate(_PLAIN).replace(b".", b" . ").split()
         tokens.append(b".")
-        ends.append(len(tokens))
-    coded = pa.array(tokens + [lang.encode() for lang in langs], pa.binary()).dictionary_encode()
-    del tokens
+    coded = pa.array(tokens, pa.binary()).dictionary_encode()
     codes = coded.indices.to_numpy()
-    stop = coded.dictionary.index(pa.scalar(b".", pa.binary())).as_py()
-    body = np.where(codes[: ends[-1]] == stop, -1, codes[: ends[-1]])
-    columns = [np.repeat(codes[ends[-1] :], np.diff([0, *ends])), body]
+    codes = np.where(codes == coded.dictionary.index(pa.scalar(b".", pa.binary())).as_py(), -1, codes)
+    columns = [codes]
     for _ in range(longest - 1):
-        columns.append(np.where(body < 0, -1, np.append(columns[-1][1:], -1)))
-    names = [str(i) for i in range(len(columns))]
-    table = pa.table([c[body >= 0] for c in columns], names=names)
-    found = table.group_by(names, use_threads=False).aggregate([([], "count_all")])
-    return coded.dictionary, np.stack([found[n].to_numpy() for n in names]), found["count_all"].to_numpy()
-
-
-def routes_of(words: pa.Array, columns: np.ndarray, routes: int) -> np.ndarray:
-    """The route of each suffix, from its language and its first two words."""
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.to_pylist()] + [0], np.uint64)
-    mixed = np.zeros(columns.shape[1], np.uint64)
-    for column in columns[:3]:
-        mixed = (mixed ^ hashes[column]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(routes)).astype(np.int32)
-
-
-def pack(words: pa.Array, columns: np.ndarray, counts: np.ndarray, routes: int) -> pa.RecordBatch:
-    """One row for each route, with the words and the numbered suffixes that go there."""
-    route = routes_of(words, columns, routes)
-    order = np.lexsort((columns[2], columns[1], route))
-    route, columns, counts = route[order], columns[:, order], counts[order]
-    begins = np.flatnonzero(np.diff(route, prepend=-1))
-    used, packed = [], []
-    for begin, end in zip(begins, [*begins[1:], len(route)]):
-        own, places = np.unique(columns[:, begin:end], return_inverse=True)
-        if own[0] < 0:
-            own, places = own[1:], places - 1
-        used.append(own)
-        rows = np.vstack([places.reshape(len(columns), -1), counts[begin:end]]).astype(np.int32)
-        packed.append(pa.compress(rows.tobytes(), codec="zstd", asbytes=True))
-    sizes = np.diff([*begins, len(route)])
-    places = np.concatenate([np.empty(0, np.int64), *used])
-    texts = pa.ListArray.from_arrays(
-        pa.array(np.cumsum([0, *map(len, used)]), pa.int32()), words.take(pa.array(places)).cast(pa.string())
-    )
-    return pa.RecordBatch.from_arrays(
-        [pa.array(route[begins]), pa.array(sizes, pa.int64()), texts, pa.array(packed, pa.binary())],
-        names=["route", "suffixes", "words", "codes"],
-    )
+        columns.append(np.where(codes < 0, -1, np.append(columns[-1][1:], -1)))
+    return coded.dictionary, np.stack(columns)
 
 
-def unpack(table: pa.Table, columns: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All suffixes of some packs, numbered by one list of words."""
-    words = table["words"].combine_chunks()
-    starts = words.offsets.to_numpy()
-    coded = words.values.dictionary_encode()
-    parts = []
-    for start, size, codes in zip(starts, table["suffixes"].to_pylist(), table["codes"]):
-        raw = pa.decompress(codes.as_buffer(), decompressed_size=4 * size * (columns + 1), codec="zstd")
-        part = np.frombuffer(raw, np.int32).reshape(columns + 1, -1).copy()
-        here = part[:columns]
-        part[:columns] = np.where(here < 0, -1, coded.indices.to_numpy()[start + here])
-        parts.append(part)
+def distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct suffixes and how often each occurs."""
+    names = [str(i) for i in range(len(columns))]
+    found = pa.table(list(columns), names=names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    return np.stack([found[n].to_numpy() for n in names]), found["count_all"].to_numpy()
+
+
+def packs_of(lang: str, texts: list[str], longest: int, routes: int) -> Iterator[pa.RecordBatch]:
+    """Packed suffixes of texts in one language: single words by themselves, then the longer ones."""
+    words, columns = suffixes(texts, longest)
+    spelled = words.to_numpy(zero_copy_only=False)
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in spelled], np.uint64)
+    for length, wanted in ((1, np.compress(columns[0] >= 0, columns[:1], axis=1)), (longest, np.compress(columns[1] >= 0, columns, axis=1))):
+        if not wanted.shape[1]:
+            continue
+        found, counts = distinct(wanted)
+        mixed = hashes[found[0]]
+        if length > 1:
+            mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[found[1]]
+        route = (mixed % np.uint64(routes)).astype(np.int64)
+        order = np.argsort(route * len(words) + found[0])
+        route, rows = route[order], np.take(np.vstack([found, counts.astype(np.int32)]), order, axis=1)
+        begins = np.flatnonzero(np.diff(route, prepend=-1))
+        ends = np.append(begins[1:], len(route))
+        places = np.full(len(words) + 1, -1, np.int32)
+        packed: list[tuple[bytes, bytes]] = []
+        for begin, end in zip(begins, ends):
+            own = np.unique(rows[:length, begin:end])
+            own = own[own >= 0]
+            places[own] = np.arange(len(own))
+            numbered = np.vstack([np.take(places, rows[:length, begin:end]), rows[length:, begin:end]])
+            listed = b"\n".join(spelled[own])
+            packed.append((zstandard.compress(listed, 1), zstandard.compress(numbered.tobytes(), 1)))
+        n = len(begins)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(route[begins].astype(np.int32)), pa.array([lang] * n, pa.string()),
+                pa.array(np.full(n, length, np.int32)), pa.array(ends - begins),
+                *(pa.array(x, pa.binary()) for x in zip(*packed)),
+            ],
+            names=["route", "lang", "length", "suffixes", "words", "codes"],
+        )
+
+
+def unpack(table: pa.Table, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All suffixes of some packs, numbered by one list of words, and their counts."""
+    words: list[bytes] = []
+    parts, starts = [], []
+    for listed, codes in zip(table["words"].to_pylist(), table["codes"].to_pylist()):
+        starts.append(len(words))
+        words += zstandard.decompress(listed).split(b"\n")
+        parts.append(np.frombuffer(zstandard.decompress(codes), np.int32).reshape(length + 1, -1).copy())
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    numbers = np.append(coded.indices.to_numpy(), -1)
+    for start, part in zip(starts, parts):
+        part[:length] = np.take(numbers, np.where(part[:length] < 0, -1, start + part[:length]))
     rows = np.concatenate(parts, axis=1)
-    return coded.dictionary, rows[:columns], rows[columns]
+    return coded.dictionary, rows[:length], rows[length]
 
 
 def equal_partitions(columns: np.ndarray, counts: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
@@ -168,9 +171,11 @@ def phrase_counts(docs: DataFrame, longest: int = MAX_WORDS, least: int = MIN_CO
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches, "text", SLICE_BYTES):
-            words, columns, counts = suffixes(part["text"].to_pylist(), part["lang"].to_pylist(), longest)
-            if len(counts):
-                yield pack(words, columns, counts, routes)
+            by_lang: dict[str, list[str]] = {}
+            for text, lang in zip(part["text"].to_pylist(), part["lang"].to_pylist()):
+                by_lang.setdefault(lang, []).append(text)
+            for lang, texts in by_lang.items():
+                yield from packs_of(lang, texts, longest, routes)
 
     whole = docs.select(
         F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")
@@ -181,22 +186,27 @@ def phrase_counts(docs: DataFrame, longest: int = MAX_WORDS, least: int = MIN_CO
     dealt = packed.join(load, "route").withColumn("part", F.pmod(F.xxhash64("codes"), F.col("parts")))
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        words, columns, counts = unpack(table, longest + 1)
-        # Languages and single words lie on many routes, and a split route has parts of phrases.
-        limits = np.full(longest + 1, least if table["parts"][0].as_py() == 1 else 1)
-        limits[:2] = 1
-        found = {}
-        for depth, pointers, sizes in equal_partitions(columns, counts, limits):
-            found.setdefault(depth, []).append((pointers, sizes))
+        # A split route has parts of phrases only, so none is too small to matter.
+        limit = least if table["parts"][0].as_py() == 1 else 1
         tables = []
-        for depth in range(1, longest + 1):
-            if depth in found:
-                pointers, sizes = (np.concatenate(x) for x in zip(*found[depth]))
-                lang, *phrase = [words.take(pa.array(c[pointers])) for c in columns[: depth + 1]]
-                joined = pc.binary_join_element_wise(*phrase, " ")
-                size = pa.array(np.full(len(sizes), depth, np.int32))
-                tables.append(pa.table([lang, joined, size, pa.array(sizes)], names=["lang", "phrase", "size", "n"]))
-        return pa.concat_tables(tables)
+        for lang in pc.unique(table["lang"]).to_pylist():
+            for length in (1, longest):
+                packs = table.filter((pc.field("lang") == lang) & (pc.field("length") == length))
+                if packs.num_rows:
+                    words, columns, counts = unpack(packs, length)
+                    limits = np.full(length, 1 if length == 1 else limit)
+                    for depth, pointers, sizes in equal_partitions(columns, counts, limits):
+                        if depth or length == 1:
+                            phrase = [words.take(pa.array(c[pointers])) for c in columns[: depth + 1]]
+                            n = len(sizes)
+                            tables.append(pa.table({
+                                "lang": pa.array([lang] * n, pa.string()),
+                                "phrase": pc.binary_join_element_wise(*phrase, b" ").cast(pa.string()),
+                                "size": pa.array(np.full(n, depth + 1, np.int32)),
+                                "n": pa.array(sizes),
+                            }))
+        empty = {"lang": pa.string(), "phrase": pa.string(), "size": pa.int32(), "n": pa.int64()}
+        return pa.concat_tables(tables).combine_chunks() if tables else pa.schema(list(empty.items())).empty_table()
 
     counted = dealt.groupBy("route", "part").applyInArrow(count, COUNTS)
     summed = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
