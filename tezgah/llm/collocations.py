@@ -47,8 +47,8 @@ PACKS = "route int, lang string, length int, suffixes long, words binary, codes
 COUNTS = "lang string, phrase string, size int, n long"
 
 
-def suffixes(texts: list[str], longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of some texts, and a column of places in words for each suffix.
+def suffixes(texts: list[str], longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted words of some texts, and a column of places in words for each suffix.
 
     A place of -1 stands behind the end of a piece.
     """
@@ -57,12 +57,16 @@ def suffixes(texts: list[str], longest: int) -> tuple[pa.Array, np.ndarray, np.n
         tokens += text.encode().translate(_PLAIN).replace(b".", b" . ").split()
         tokens.append(b".")
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    codes = np.where(codes == coded.dictionary.index(pa.scalar(b".", pa.binary())).as_py(), -1, codes)
+    words = coded.dictionary.to_numpy(zero_copy_only=False)
+    order = np.argsort(words)
+    places = np.empty(len(words), np.int32)
+    places[order] = np.arange(len(words))
+    places[coded.dictionary.index(pa.scalar(b".", pa.binary())).as_py()] = -1
+    codes = places[coded.indices.to_numpy()]
     columns = [codes]
     for _ in range(longest - 1):
         columns.append(np.where(codes < 0, -1, np.append(columns[-1][1:], -1)))
-    return coded.dictionary, np.stack(columns)
+    return words[order], np.stack(columns)
 
 
 def distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,11 +76,19 @@ def distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([found[n].to_numpy() for n in names]), found["count_all"].to_numpy()
 
 
+def by_byte(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all their first bytes in front, then the second ones: this packs better."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view(np.int32)
+
+
 def packs_of(lang: str, texts: list[str], longest: int, routes: int) -> Iterator[pa.RecordBatch]:
     """Packed suffixes of texts in one language: single words by themselves, then the longer ones."""
     words, columns = suffixes(texts, longest)
-    spelled = words.to_numpy(zero_copy_only=False)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in spelled], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
     for length, wanted in ((1, np.compress(columns[0] >= 0, columns[:1], axis=1)), (longest, np.compress(columns[1] >= 0, columns, axis=1))):
         if not wanted.shape[1]:
             continue
@@ -96,8 +108,8 @@ def packs_of(lang: str, texts: list[str], longest: int, routes: int) -> Iterator
             own = own[own >= 0]
             places[own] = np.arange(len(own))
             numbered = np.vstack([np.take(places, rows[:length, begin:end]), rows[length:, begin:end]])
-            listed = b"\n".join(spelled[own])
-            packed.append((zstandard.compress(listed, 1), zstandard.compress(numbered.tobytes(), 1)))
+            listed = b"\n".join(words[own])
+            packed.append((zstandard.compress(listed, 1), zstandard.compress(by_byte(numbered), 1)))
         n = len(begins)
         yield pa.RecordBatch.from_arrays(
             [
@@ -116,7 +128,7 @@ def unpack(table: pa.Table, length: int) -> tuple[pa.Array, np.ndarray, np.ndarr
     for listed, codes in zip(table["words"].to_pylist(), table["codes"].to_pylist()):
         starts.append(len(words))
         words += zstandard.decompress(listed).split(b"\n")
-        parts.append(np.frombuffer(zstandard.decompress(codes), np.int32).reshape(length + 1, -1).copy())
+        parts.append(from_bytes(zstandard.decompress(codes)).reshape(length + 1, -1))
     coded = pa.array(words, pa.binary()).dictionary_encode()
     numbers = np.append(coded.indices.to_numpy(), -1)
     for start, part in zip(starts, parts):
