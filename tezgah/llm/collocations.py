@@ -35,7 +35,7 @@ UNKNOWN_LANGUAGE = "und"
 
 #: Bytes of text whose suffixes are packed together, and bytes of text for each route.
 SLICE_BYTES = 4 << 20
-ROUTE_BYTES = 8 << 20
+ROUTE_BYTES = 16 << 20
 #: Suffixes that one task sorts at most.
 TASK_SUFFIXES = 4_000_000
 
@@ -57,16 +57,15 @@ def suffixes(texts: list[str], longest: int) -> tuple[np.ndarray, np.ndarray]:
         tokens += text.encode().translate(_PLAIN).replace(b".", b" . ").split()
         tokens.append(b".")
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
-    words = coded.dictionary.to_numpy(zero_copy_only=False)
-    order = np.argsort(words)
-    places = np.empty(len(words), np.int32)
-    places[order] = np.arange(len(words))
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
     places[coded.dictionary.index(pa.scalar(b".", pa.binary())).as_py()] = -1
     codes = places[coded.indices.to_numpy()]
     columns = [codes]
     for _ in range(longest - 1):
         columns.append(np.where(codes < 0, -1, np.append(columns[-1][1:], -1)))
-    return words[order], np.stack(columns)
+    return coded.dictionary.to_numpy(zero_copy_only=False)[order], np.stack(columns)
 
 
 def distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +103,12 @@ def packs_of(lang: str, texts: list[str], longest: int, routes: int) -> Iterator
         places = np.full(len(words) + 1, -1, np.int32)
         packed: list[tuple[bytes, bytes]] = []
         for begin, end in zip(begins, ends):
-            own = np.unique(rows[:length, begin:end])
-            own = own[own >= 0]
+            named = np.sort(rows[:length, begin:end], axis=None)
+            own = named[np.diff(named, prepend=-1) > 0]
             places[own] = np.arange(len(own))
             numbered = np.vstack([np.take(places, rows[:length, begin:end]), rows[length:, begin:end]])
             listed = b"\n".join(words[own])
-            packed.append((zstandard.compress(listed, 1), zstandard.compress(by_byte(numbered), 1)))
+            packed.append((zstandard.compress(listed, 3), zstandard.compress(by_byte(numbered), 3)))
         n = len(begins)
         yield pa.RecordBatch.from_arrays(
             [
