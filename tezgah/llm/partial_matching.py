@@ -13,7 +13,6 @@ blocks ask for it, and the prices go back to the blocks.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ from tezgah.session import stored
 #: Bytes of the longest contexts.
 ORDER = 4
 #: Bytes of text that are scored together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 #: Stands before and after each text; UTF-8 never uses this byte.
 EDGE = b"\xff"
 #: What the word model adds to each count.
@@ -65,9 +64,18 @@ def byte_strings(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray
     return found[wanted], begins
 
 
-def words(text: bytes) -> list[bytes]:
-    """The words of a text with A-Z in lower case, and the empty word that ends it."""
-    return [*text.lower().split(), b""]
+def words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts with A-Z in lower case, and where each text begins.
+
+    An empty word ends each text.
+    """
+    found: list[bytes] = []
+    begins = []
+    for text in texts:
+        begins.append(len(found))
+        found += text.lower().split()
+        found.append(b"")
+    return pa.array(found, pa.binary()).dictionary_encode(), np.array(begins)
 
 
 def texts_of(table: pa.Table) -> list[bytes]:
@@ -169,21 +177,20 @@ def score_texts(docs: DataFrame, learn: str, order: int = ORDER) -> DataFrame:
     def contents(table: pa.Table) -> pa.Table:
         texts, learnt = texts_of(table), pc.fill_null(table["_learn"], False).to_numpy()
         strings, begins = byte_strings(texts, order)
-        strings = np.sort(strings * 2 + np.repeat(learnt, np.diff([*begins, len(strings)])))
-        first = np.flatnonzero(np.diff(strings >> 1, prepend=-1))
+        strings <<= 1
+        strings |= np.repeat(learnt, np.diff([*begins, len(strings)]))
+        strings.sort()
+        first = np.append(0, 1 + np.flatnonzero((strings[1:] ^ strings[:-1]) > 1))
         counts = np.add.reduceat(strings & 1, first)
         strings = strings[first] >> 1
-        known: Counter[bytes] = Counter()
-        for text, counted in zip(texts, learnt):
-            if counted:
-                known.update(words(text))
-            else:
-                known.update(dict.fromkeys(words(text), 0))
+        coded, begins = words(texts)
+        found = coded.indices.to_numpy()
+        times = np.bincount(found, np.repeat(learnt, np.diff([*begins, len(found)]))).astype(np.int64)
         return pa.table({
-            "_block": np.full(len(strings) + len(known), table["_block"][0].as_py()),
-            "string": pa.concat_arrays([pa.array(strings), pa.nulls(len(known), pa.int64())]),
-            "word": pa.concat_arrays([pa.nulls(len(strings), pa.binary()), pa.array(known.keys(), pa.binary())]),
-            "n": np.concatenate([counts, np.fromiter(known.values(), np.int64)]),
+            "_block": np.full(len(strings) + len(times), table["_block"][0].as_py()),
+            "string": pa.concat_arrays([pa.array(strings), pa.nulls(len(times), pa.int64())]),
+            "word": pa.concat_arrays([pa.nulls(len(strings), pa.binary()), coded.dictionary]),
+            "n": np.concatenate([counts, times]),
         })
 
     asked = stored(
@@ -221,15 +228,15 @@ def score_texts(docs: DataFrame, learn: str, order: int = ORDER) -> DataFrame:
         at = pc.index_in(pa.array(strings), of_strings["string"].combine_chunks()).to_numpy()
         scores = np.add.reduceat(of_strings["value"].to_numpy()[at], begins)
         of_words = answered.filter(pc.field("word").is_valid())
-        counts = dict(zip(of_words["word"].to_pylist(), of_words["value"].to_pylist()))
-        rows = []
-        for text in texts:
-            n = np.array([counts[w] for w in words(text)])
-            base = np.log10((n + SMOOTHING) / (learnt + SMOOTHING * (distinct + 1))).sum()
-            rows.append((len(n), np.count_nonzero(n), learnt, base))
-        results = [*zip(*rows), scores]
+        coded, begins = words(texts)
+        at = pc.index_in(coded.dictionary, of_words["word"].combine_chunks()).to_numpy()
+        counts = of_words["value"].to_numpy()[at][coded.indices.to_numpy()]
+        base = np.log10((counts + SMOOTHING) / (learnt + SMOOTHING * (distinct + 1)))
+        sizes = np.diff([*begins, len(counts)])
+        known = np.add.reduceat((counts > 0).astype(np.int64), begins)
+        results = [sizes, known, np.full(len(texts), learnt), np.add.reduceat(base, begins), scores]
         return pa.table(
-            [table[c] for c in kept] + [pa.array(np.array(x)) for x in results], names=[f.name for f in schema]
+            [table[c] for c in kept] + [pa.array(x) for x in results], names=[f.name for f in schema]
         )
 
     return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)
