@@ -15,12 +15,15 @@ from tezgah.operators import (
     approx,
     catalogue,
     copurchase,
+    customers,
+    elasticity,
     enrich,
     feed,
     forecast,
     prices,
     quality,
     reports,
+    reversals,
     sales,
 )
 from tezgah.plans import catalogue_versions, jobs, validation
@@ -268,3 +271,15 @@ def seller_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.brand_price_changes(*_inputs(spark, folder))
+
+
+def match_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    return reversals.match_reversals(tables.order_lines(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention(tables.order_lines(spark, folder))
+
+
+def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return elasticity.price_elasticity(*_inputs(spark, folder))
