@@ -27,6 +27,7 @@ from tezgah.operators import (
     sales,
 )
 from tezgah.plans import catalogue_versions, jobs, validation
+from tezgah.plans.daily_refresh import DailyRefresh
 from tezgah.session import work_folder
 from tezgah.sources import feed as feed_source
 from tezgah.sources import tables
@@ -283,3 +284,15 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     return elasticity.price_elasticity(*_inputs(spark, folder))
+
+
+def daily_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A first daily run on the folder's tables in a new work folder; gives the summary it wrote."""
+    refresh = DailyRefresh(spark, work_folder(spark, "daily-refresh"))
+    refresh.run(
+        tables.products(spark, folder),
+        tables.product_updates(spark, folder),
+        tables.order_feed(spark, folder),
+        order_lines=tables.order_lines(spark, folder),
+    )
+    return refresh.product_summary()
