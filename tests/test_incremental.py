@@ -5,8 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from tests import fixture_data
-from tezgah.operators import prices, sales
-from tezgah.plans import incremental
+from tezgah.operators import prices, reports, sales
+from tezgah.plans import incremental, totals
 
 
 def _key(row):
@@ -25,7 +25,7 @@ def test_batches_with_late_lines_match_the_batch_result(spark, scratch):
     batches = [ordered.where(~F.coalesce("_late", F.lit(True))), ordered.where(F.coalesce("_late", F.lit(True)))]
     root = os.path.join(scratch, "store")
     changes = incremental.price_changes_table(spark, root, buckets=4)
-    summary = incremental.product_summary_table(spark, root, buckets=4)
+    summary = totals.product_summary_table(spark, root, products)
     pipeline = incremental.IncrementalPipeline(spark, root, products, [changes, summary], buckets=4)
     pipeline.apply(batches[0].drop("_late"), 0)
     first = _rows(changes.read())
@@ -61,3 +61,21 @@ def test_a_bucket_whose_result_becomes_empty_is_cleared(spark, scratch):
     assert len(changes.read().collect()) == 1
     pipeline.apply(late, 1)
     assert changes.read().collect() == []
+
+
+def test_totals_are_folded_and_read_as_one_result(spark, scratch):
+    lines = fixture_data.order_lines(spark)
+    parts = [lines.where(F.pmod(F.xxhash64(*lines.columns), F.lit(7)) == n) for n in range(7)]
+    table = totals.location_sales_table(spark, os.path.join(scratch, "store"))
+    table.fold = 3
+    assert table.read().count() == 0
+    for n, part in enumerate(parts):
+        table.add(part, n)
+    # The first six batches lie in snapshots, and a reader opens two folders.
+    upto, snapshot = table._snapshot()
+    assert upto == 5 and len(table._after(upto)) == 1
+    expected = _rows(reports.location_sales(lines))
+    assert _rows(table.read()) == expected
+    for n in (6, 2, 0):
+        table.add(parts[n], n)
+        assert _rows(table.read()) == expected

@@ -82,9 +82,16 @@ def category_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def location_sales(order_lines: DataFrame) -> DataFrame:
     """Per location over all order lines, no catalogue join; null is one location."""
-    return order_lines.groupBy("location").agg(*st.status_measures()).select(
-        "location", *_sales_columns()
-    )
+    return location_figures(location_totals(order_lines))
+
+
+def location_totals(order_lines: DataFrame) -> DataFrame:
+    """Status totals per location; those of separate sets of lines can be added up."""
+    return order_lines.groupBy("location").agg(*st.status_measures())
+
+
+def location_figures(totals: DataFrame) -> DataFrame:
+    return totals.select("location", *_sales_columns())
 
 
 def seller_sales(order_lines: DataFrame) -> DataFrame:
@@ -197,14 +204,25 @@ def seller_cancellation_rates(order_lines: DataFrame) -> DataFrame:
 
 def daily_product_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per joined product and day: Created units and money (null if no price)."""
-    daily = (
+    return daily_figures(daily_totals(order_lines), products)
+
+
+def daily_totals(order_lines: DataFrame) -> DataFrame:
+    """Created units and money per product and day, before the catalogue join.
+
+    Totals of separate sets of lines can be added up.
+    """
+    return (
         order_lines.where(
             st.is_created() & F.col("product_id").isNotNull() & F.col("order_date").isNotNull()
         )
         .groupBy("product_id", dates.day_of().alias("day"))
         .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("money"))
     )
-    return with_copies(daily, products).select(
+
+
+def daily_figures(totals: DataFrame, products: DataFrame) -> DataFrame:
+    return with_copies(totals, products).select(
         "product_id",
         "day",
         (F.col("units") * F.col("copies")).alias("units"),

@@ -167,7 +167,19 @@ def product_figures(order_lines: DataFrame, days: int = DEFAULT_DAYS) -> DataFra
     each product, and a last aggregation folds the three kinds of rows into one row
     per product.  No branch of the plan reads the fact table twice.
     """
-    sets = (
+    return figures_of(figure_totals(order_lines), days)
+
+
+#: What the rows of :func:`figure_totals` are about; everything else in them adds up.
+FIGURE_KEYS = ("product_id", "day", "location", "_tz_set")
+
+
+def figure_totals(order_lines: DataFrame) -> DataFrame:
+    """Status totals per product, per product and day, and per product and location.
+
+    Totals of separate sets of lines can be added up by :data:`FIGURE_KEYS`.
+    """
+    return (
         order_lines.where(F.col("product_id").isNotNull())
         .withColumn("day", dates.day_of())
         .groupingSets(
@@ -178,6 +190,10 @@ def product_figures(order_lines: DataFrame, days: int = DEFAULT_DAYS) -> DataFra
         )
         .agg(*st.status_measures(), F.grouping_id().alias("_tz_set"))
     )
+
+
+def figures_of(totals: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The figures of :func:`product_figures` from its totals."""
     kind = F.col("_tz_set")
     useful = (
         (kind == _BY_PRODUCT)
@@ -186,7 +202,7 @@ def product_figures(order_lines: DataFrame, days: int = DEFAULT_DAYS) -> DataFra
     )
     per_set = Window.partitionBy("product_id", "_tz_set")
     ranked = (
-        sets.where(useful)
+        totals.where(useful)
         .withColumn("_tz_day_rank", F.row_number().over(per_set.orderBy(F.col("day").desc())))
         .withColumn(
             "_tz_location_rank",
@@ -197,7 +213,7 @@ def product_figures(order_lines: DataFrame, days: int = DEFAULT_DAYS) -> DataFra
     )
     recent = (kind == _BY_DAY) & (F.col("_tz_day_rank") <= days)
     top = (kind == _BY_LOCATION) & (F.col("_tz_location_rank") == 1)
-    totals = [
+    by_product = [
         F.max(F.when(kind == _BY_PRODUCT, F.col(c))).alias(c)
         for c in (
             "created_units",
@@ -209,7 +225,7 @@ def product_figures(order_lines: DataFrame, days: int = DEFAULT_DAYS) -> DataFra
         )
     ]
     return ranked.groupBy("product_id").agg(
-        *totals,
+        *by_product,
         (
             F.sum(F.when(recent, F.col("created_units")))
             / F.count(F.when(recent, F.lit(1)))
@@ -255,9 +271,12 @@ def product_summary(
     All four figures come from :func:`product_figures`, one pass over the order lines;
     the catalogue joins the per-product result only.
     """
-    figures = product_figures(order_lines, days).where(
-        F.col("_tz_avg").isNotNull() & F.col("_tz_sold")
-    )
+    return summary_of(figure_totals(order_lines), products, days)
+
+
+def summary_of(totals: DataFrame, products: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The product summary from the totals of :func:`figure_totals`."""
+    figures = figures_of(totals, days).where(F.col("_tz_avg").isNotNull() & F.col("_tz_sold"))
     return with_copies(figures, products).select(*_summary_columns(days))
 
 

@@ -1,9 +1,13 @@
 """Keeping stored result tables current as order lines arrive in batches.
 
-Each batch is first written to a *line store*:
+Figures that add up (the sales summary, daily series, sales per location) are kept as
+totals: each batch adds the totals of its own lines, and reading adds them all up
+(:mod:`tezgah.plans.totals`).  A batch costs the same however much came before it.
+
+Price changes depend on the line before, so late lines can change old results.  Their
+batches are first written to a *line store*:
 ``<root>/lines/batch_id=<n>/attempt=<a>/bucket=<b>``, where the bucket is a hash of the
-product id.  Results that depend on a product's whole history (price changes, the sales
-summary, daily series) are then recomputed for the buckets the batch touched only, from
+product id.  The result is then recomputed for the buckets the batch touched only, from
 every stored line of those buckets, and written as a new attempt of those buckets.
 Nothing is overwritten or deleted: the commit log (:mod:`tezgah.plans.commit_log`) says
 which attempt of each batch and bucket is current.
@@ -34,8 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tezgah import schemas
-from tezgah.operators import prices, reports, sales
+from tezgah.operators import prices
 from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
+from tezgah.plans.totals import StoredTotals
 
 DEFAULT_BUCKETS = 64
 
@@ -162,21 +167,22 @@ def price_changes_table(spark: SparkSession, root: str, buckets: int = DEFAULT_B
     )
 
 
-def product_summary_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
-    return IncrementalTable(
-        spark, root, "product_summary", sales.product_summary, schemas.SUMMARY_COLUMNS, buckets
-    )
-
-
-def daily_sales_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> IncrementalTable:
-    return IncrementalTable(
-        spark,
-        root,
-        "daily_product_sales",
-        reports.daily_product_sales,
-        ("product_id", "day", "units", "money"),
-        buckets,
-    )
+def apply_batch(
+    store: LineStore,
+    tables: Sequence[IncrementalTable | StoredTotals],
+    products: DataFrame | None,
+    lines: DataFrame,
+    batch_id: int,
+) -> None:
+    """Bring all tables up to date with a batch; lines are stored only if a table needs them."""
+    recomputed = [t for t in tables if isinstance(t, IncrementalTable)]
+    if recomputed:
+        touched = store.write_batch(lines, batch_id)
+        for table in recomputed:
+            table.refresh(store, products, touched)
+    for table in tables:
+        if isinstance(table, StoredTotals):
+            table.add(lines, batch_id)
 
 
 class IncrementalPipeline:
@@ -187,7 +193,7 @@ class IncrementalPipeline:
         spark: SparkSession,
         root: str,
         products: DataFrame,
-        tables: Sequence[IncrementalTable],
+        tables: Sequence[IncrementalTable | StoredTotals],
         buckets: int = DEFAULT_BUCKETS,
     ):
         self.store = LineStore(spark, root, buckets)
@@ -196,6 +202,4 @@ class IncrementalPipeline:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch; safe to rerun for any ``batch_id``, also an earlier one."""
-        touched = self.store.write_batch(batch.select(*schemas.ORDER_LINE_FIELDS), batch_id)
-        for table in self.tables:
-            table.refresh(self.store, self.products, touched)
+        apply_batch(self.store, self.tables, self.products, batch.select(*schemas.ORDER_LINE_FIELDS), batch_id)

@@ -11,7 +11,7 @@ stream of them is processed in micro-batches with ``foreachBatch``; batch ``n``:
    the anti-join reads only the days present in the batch, however late the record;
 3. writes the new lines to ``clean/batch_id=n/attempt=a`` and, when asked, the
    catalogue-joined lines to ``enriched/batch_id=n/attempt=a``;
-4. refreshes the requested result tables through :mod:`tezgah.plans.incremental`;
+4. brings the requested result tables up to date through :mod:`tezgah.plans.incremental`;
 5. commits the batch in the commit log (:mod:`tezgah.plans.commit_log`).
 
 Nothing is overwritten or deleted.  Readers see, per batch, its latest committed
@@ -39,13 +39,13 @@ from pyspark.sql.types import (
 from tezgah import schemas
 from tezgah.functions import dates
 from tezgah.operators import enrich
-from tezgah.plans import incremental
+from tezgah.plans import incremental, totals
 from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
 from tezgah.sources.feed import with_parsed_payload
 
 CLEAN_COLUMNS = ("record_id", "received_at", *schemas.ORDER_LINE_FIELDS)
 
-OUTPUTS = ("enriched", "price_changes", "product_summary", "daily_product_sales")
+OUTPUTS = ("enriched", "price_changes", "product_summary", "daily_product_sales", "location_sales")
 
 # Lines whose order date holds no real calendar day share this many partitions.
 UNDATED_PARTITIONS = 16
@@ -121,7 +121,7 @@ class FeedPipeline:
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
-        if outputs and products is None:
+        if set(outputs) - {"location_sales"} and products is None:
             raise ValueError("derived outputs need the product catalogue")
         self.spark = spark
         self.root = root
@@ -131,13 +131,12 @@ class FeedPipeline:
         self.quarantine_path = os.path.join(root, "quarantine")
         self.enriched_path = os.path.join(root, "enriched")
         builders = {
-            "price_changes": incremental.price_changes_table,
-            "product_summary": incremental.product_summary_table,
-            "daily_product_sales": incremental.daily_sales_table,
-        }
-        self.tables = {
-            name: builders[name](spark, root, buckets) for name in self.outputs if name in builders
+            "price_changes": lambda: incremental.price_changes_table(spark, root, buckets),
+            "product_summary": lambda: totals.product_summary_table(spark, root, products),
+            "daily_product_sales": lambda: totals.daily_sales_table(spark, root, products),
+            "location_sales": lambda: totals.location_sales_table(spark, root),
         }
+        self.tables = {name: builders[name]() for name in self.outputs if name in builders}
         self.store = incremental.LineStore(spark, root, buckets)
         self.log = CommitLog(spark, root)
 
@@ -193,10 +192,9 @@ class FeedPipeline:
         if "enriched" in self.outputs:
             enriched_batch = enrich.enrich_orders(lines, self.products, keep=("record_id",))
             enriched_batch.write.parquet(self._batch_path(self.enriched_path, batch_id, attempt))
-        if self.tables:
-            touched = self.store.write_batch(lines.select(*schemas.ORDER_LINE_FIELDS), batch_id)
-            for table in self.tables.values():
-                table.refresh(self.store, self.products, touched)
+        incremental.apply_batch(
+            self.store, list(self.tables.values()), self.products, lines.select(*schemas.ORDER_LINE_FIELDS), batch_id
+        )
         # The batch counts once everything it feeds has been written.
         self.log.commit("clean", attempt, batch_id=batch_id)
 
