@@ -56,6 +56,7 @@ def test_equals_counting_every_phrase(spark, monkeypatch, small_tasks):
         monkeypatch.setattr(c, "ROUTE_BYTES", 5_000)
         monkeypatch.setattr(c, "SLICE_BYTES", 3_000)
         monkeypatch.setattr(c, "TASK_SUFFIXES", 300)
+        monkeypatch.setattr(c, "SORT_SUFFIXES", 70)
     rng = random.Random(3)
     rows = [(r[1], r[2]) for r in odd_documents()]
     rows += [(talk(rng, rng.randint(0, 300)), rng.choice(["en", "de", "und", None])) for _ in range(120)]

@@ -35,9 +35,10 @@ UNKNOWN_LANGUAGE = "und"
 
 #: Bytes of text whose suffixes are packed together, and bytes of text for each route.
 SLICE_BYTES = 4 << 20
-ROUTE_BYTES = 16 << 20
-#: Suffixes that one task sorts at most.
+ROUTE_BYTES = 12 << 20
+#: Suffixes that one task sorts at most, and how many it sorts at a time.
 TASK_SUFFIXES = 4_000_000
+SORT_SUFFIXES = 100_000
 
 #: Ends of pieces become full stops, tabs become spaces, and A-Z lower case.
 _MARKS = b",;:!?\n\x0b\x0c\r"
@@ -122,20 +123,29 @@ def packs_of(lang: str, texts: list[str], longest: int, routes: int) -> Iterator
 
 def unpack(table: pa.Table, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All suffixes of some packs, numbered by one list of words, and their counts."""
-    words: list[bytes] = []
-    parts, starts = [], []
-    for listed, codes in zip(table["words"].to_pylist(), table["codes"].to_pylist()):
-        starts.append(len(words))
-        words += zstandard.decompress(listed).split(b"\n")
-        parts.append(from_bytes(zstandard.decompress(codes)).reshape(length + 1, -1))
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    numbers = np.append(coded.indices.to_numpy(), -1)
-    for start, part in zip(starts, parts):
-        part[:length] = np.take(numbers, np.where(part[:length] < 0, -1, start + part[:length]))
+    words, parts = [], []
+    for listed, codes in zip(table["words"], table["codes"]):
+        words.append(pa.array(zstandard.decompress(listed.as_buffer()).split(b"\n"), pa.binary()))
+        parts.append(from_bytes(zstandard.decompress(codes.as_buffer())).reshape(length + 1, -1))
+    coded = pa.concat_arrays(words).dictionary_encode()
+    starts = np.cumsum([0, *map(len, words)])
+    for start, end, part in zip(starts, starts[1:], parts):
+        numbers = np.append(coded.indices[start:end].to_numpy(), np.int32(-1))
+        np.take(numbers, part[:length], out=part[:length], mode="wrap")
     rows = np.concatenate(parts, axis=1)
     return coded.dictionary, rows[:length], rows[length]
 
 
+def sorted_apart(columns: np.ndarray, counts: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
+    """:func:`equal_partitions` of parts small enough for the processor's cache, dealt by first word."""
+    parts = 1 + len(counts) // SORT_SUFFIXES
+    part = columns[0] % parts
+    for i in range(parts):
+        own = np.flatnonzero(part == i)
+        for depth, pointers, sizes in equal_partitions(np.take(columns, own, axis=1), counts[own], least):
+            yield depth, own[pointers], sizes
+
+
 def equal_partitions(columns: np.ndarray, counts: np.ndarray, least: np.ndarray) -> Iterator[tuple]:
     """Multikey three-way quicksort of pointers to suffixes, all partitions side by side.
 
@@ -143,12 +153,12 @@ def equal_partitions(columns: np.ndarray, counts: np.ndarray, least: np.ndarray)
     that depth, and how many suffixes it holds.  ``least`` has the smallest size of interest
     for each depth; smaller partitions are abandoned.
     """
-    pointers = np.arange(columns.shape[1])
+    pointers = np.arange(columns.shape[1], dtype=np.int32)
     lengths, depths = np.array([len(pointers)]), np.array([0])
     while len(pointers):
         starts = np.cumsum(lengths) - lengths
         pivots = columns[depths, pointers[starts + lengths // 2]]
-        partition = np.repeat(np.arange(len(lengths)), lengths)
+        partition = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         words = columns[depths[partition], pointers]
         low, equal = words < pivots[partition], words == pivots[partition]
         below = []
@@ -206,7 +216,7 @@ def phrase_counts(docs: DataFrame, longest: int = MAX_WORDS, least: int = MIN_CO
                 if packs.num_rows:
                     words, columns, counts = unpack(packs, length)
                     limits = np.full(length, 1 if length == 1 else limit)
-                    for depth, pointers, sizes in equal_partitions(columns, counts, limits):
+                    for depth, pointers, sizes in sorted_apart(columns, counts, limits):
                         if depth or length == 1:
                             phrase = [words.take(pa.array(c[pointers])) for c in columns[: depth + 1]]
                             n = len(sizes)
