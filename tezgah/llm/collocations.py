@@ -34,8 +34,8 @@ TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
 #: Bytes of text whose suffixes are packed together, and bytes of text for each route.
-SLICE_BYTES = 4 << 20
-ROUTE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
+ROUTE_BYTES = 8 << 20
 #: Suffixes that one task sorts at most, and how many it sorts at a time.
 TASK_SUFFIXES = 4_000_000
 SORT_SUFFIXES = 100_000
@@ -97,7 +97,7 @@ def packs_of(lang: str, texts: list[str], longest: int, routes: int) -> Iterator
         if length > 1:
             mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[found[1]]
         route = (mixed % np.uint64(routes)).astype(np.int64)
-        order = np.argsort(route * len(words) + found[0])
+        order = np.lexsort((found[min(1, length - 1)], route * len(words) + found[0]))
         route, rows = route[order], np.take(np.vstack([found, counts.astype(np.int32)]), order, axis=1)
         begins = np.flatnonzero(np.diff(route, prepend=-1))
         ends = np.append(begins[1:], len(route))
