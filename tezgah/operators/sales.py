@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tezgah import schemas
 from tezgah.functions import dates
 from tezgah.functions import status as st
+from tezgah.operators.catalogue import ENRICH_ORDERS_AS_OF_SQL, enrich_orders_as_of
 from tezgah.operators.enrich import with_copies
 
 DEFAULT_DAYS = 5
@@ -324,6 +325,24 @@ def product_report(
     )
 
 
+def product_summary_as_of(
+    order_lines: DataFrame, products: DataFrame, updates: DataFrame, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """The product summary split by the brand and category that were valid at each order.
+
+    A product that changed its brand has a row for each, over the lines sold under it, so
+    that brand reports stay right after the catalogue has moved on.  Lines are enriched as
+    in :func:`tezgah.operators.catalogue.enrich_orders_as_of`.
+    """
+    parts = ("product_id", "brandname", "categoryname")
+    lines = enrich_orders_as_of(order_lines, products, updates).withColumn("product_id", F.struct(*parts))
+    figures = figures_of(figure_totals(lines), days).where("_tz_sold").withColumn("copies", F.lit(1).cast("long"))
+    return figures.select(*_summary_columns(days)).select(
+        *[F.col(f"product_id.{part}").alias(part) for part in parts],
+        *[c for c in schemas.SUMMARY_COLUMNS if c != "product_id"],
+    )
+
+
 def summary_preview(summary: DataFrame, rows: int = 20) -> DataFrame:
     """The ``rows`` summary rows with the smallest product ids, as a job previews them."""
     return summary.orderBy(F.col("product_id").asc()).limit(rows)
@@ -418,3 +437,30 @@ FROM ({PRODUCT_SUMMARY_SQL}) s JOIN products p ON s.product_id = p.productid
 SUMMARY_PREVIEW_SQL = f"""
 SELECT * FROM ({PRODUCT_SUMMARY_SQL}) ORDER BY product_id LIMIT 20
 """
+
+PRODUCT_SUMMARY_AS_OF_SQL = f"""
+WITH j AS ({ENRICH_ORDERS_AS_OF_SQL}),
+t AS (SELECT product_id, brandname, categoryname,
+             count(*) FILTER (WHERE status = 'Created') AS created,
+             count(*) FILTER (WHERE status IN ('Cancelled', 'Returned')) AS reversed,
+             sum(CASE WHEN status = 'Created' THEN price ELSE 0 END) AS created_money,
+             sum(CASE WHEN status = 'Cancelled' THEN price ELSE 0 END)
+               + sum(CASE WHEN status = 'Returned' THEN price ELSE 0 END) AS reversed_money
+      FROM j GROUP BY 1, 2, 3),
+d AS (SELECT product_id, brandname, categoryname, avg(n) AS average FROM (
+        SELECT product_id, brandname, categoryname, substring(order_date, 1, 10) AS day, count(*) AS n,
+               row_number() OVER (PARTITION BY product_id, brandname, categoryname ORDER BY substring(order_date, 1, 10) DESC) AS rn
+        FROM j WHERE status = 'Created' GROUP BY 1, 2, 3, 4) WHERE rn <= 5 GROUP BY 1, 2, 3),
+l AS (SELECT product_id, brandname, categoryname, location FROM (
+        SELECT product_id, brandname, categoryname, location, row_number() OVER (
+                 PARTITION BY product_id, brandname, categoryname ORDER BY count(*) DESC, location ASC NULLS LAST) AS rn
+        FROM j WHERE status = 'Created' GROUP BY 1, 2, 3, 4) WHERE rn = 1)
+SELECT t.product_id, t.brandname, t.categoryname, created - reversed AS net_sales_amount,
+       round(created_money - reversed_money, 6) AS net_sales_price, created AS gross_sales_amount,
+       round(created_money, 6) AS gross_sales_price, average AS average_sales_amount_of_last_5_selling_days,
+       location AS top_selling_location
+FROM t JOIN d ON t.product_id = d.product_id AND t.brandname IS NOT DISTINCT FROM d.brandname
+           AND t.categoryname IS NOT DISTINCT FROM d.categoryname
+       JOIN l ON t.product_id = l.product_id AND t.brandname IS NOT DISTINCT FROM l.brandname
+           AND t.categoryname IS NOT DISTINCT FROM l.categoryname
+"""

@@ -296,3 +296,7 @@ def daily_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
         order_lines=tables.order_lines(spark, folder),
     )
     return refresh.product_summary()
+
+
+def product_summary_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_summary_as_of(*_inputs(spark, folder), tables.product_updates(spark, folder))
