@@ -25,6 +25,7 @@ from tezgah.operators import (
     reports,
     reversals,
     sales,
+    statements,
 )
 from tezgah.plans import catalogue_versions, jobs, validation
 from tezgah.plans.daily_refresh import DailyRefresh
@@ -300,3 +301,7 @@ def daily_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_summary_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return sales.product_summary_as_of(*_inputs(spark, folder), tables.product_updates(spark, folder))
+
+
+def seller_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.seller_statements(tables.order_lines(spark, folder))
