@@ -2,7 +2,7 @@ import re
 from collections import Counter
 
 from tests.llm.rows import SCHEMA, odd_documents, prose
-from tezgah.llm.quality_rules import MEASURES, judge_texts
+from tezgah.llm.quality_rules import BUCKET_STEP, FENCE, MEASURES, RATES, adaptive_limits, judge_texts
 
 
 def plain_measures(text):
@@ -37,5 +37,26 @@ def test_limits_follow_language_and_source(spark):
     assert [i for i, k in kept.items() if not k] == [200]
 
 
+def test_limits_are_near_exact_quantiles_and_do_not_depend_on_partitions(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [
+        (rng.choice(["en", None]), rng.choice("ab"), False, *[rng.choice([0.0, rng.lognormvariate(0, 2)]) for _ in RATES])
+        for _ in range(3000)
+    ] + [("en", "a", True, 1e9, 1e9, 1e9)] * 500
+    measured = spark.createDataFrame(rows, ["lang", "source", "base_failed", *RATES])
+    limits = lambda df: sorted((tuple(r) for r in adaptive_limits(df).collect()), key=str)
+    found = limits(measured)
+    assert found == limits(measured.repartition(13)) == limits(measured.orderBy("symbol_rate").coalesce(1))
+    assert len(found) == 4
+    for lang, source, *most in found:
+        for i, (least, limit) in enumerate(zip(RATES.values(), most)):
+            values = sorted(r[3 + i] for r in rows if r[:3] == (lang, source, False))
+            half, upper = [values[-(-len(values) * k // 4) - 1] for k in (2, 3)]
+            exact = upper + FENCE * max(upper - half, least)
+            assert abs(limit - exact) <= (1 + FENCE) * (BUCKET_STEP - 1) * upper + 1e-9
+
+
 def test_empty_table(spark):
     assert judge_texts(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -2,11 +2,16 @@
 
 Spark measures every text with its own functions.  Mergeable quantile sketches per language
 and source then tell what is usual there, and a document goes if it lies far outside.
+
+A sketch counts the texts in buckets of equal relative width.  Counts add up exactly in any
+order, so the same documents always get the same verdicts, however they are partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tezgah.llm.columns import SPACE_CLASS, SPACES, let, split_lines
@@ -21,6 +26,8 @@ REPEAT_WINDOW = 8
 #: A document is far outside if it exceeds the third quartile of its language and source by
 #: this many times the distance from the median, taken as at least the least distance.
 FENCE = 6.0
+#: Each bucket of a sketch ends this much above the one before it, so quantiles are up to 1% high.
+BUCKET_STEP = 1.01
 #: Measure and least distance: what ordinary texts differ by even where most are alike.
 RATES = {"symbol_rate": 0.01, "duplicate_line_rate": 0.1, "mean_word_chars": 0.5}
 
@@ -105,19 +112,31 @@ def with_measures(docs: DataFrame) -> DataFrame:
     })
 
 
+def rate_sketches(measured: DataFrame) -> DataFrame:
+    """Texts per language, source, rate and bucket; rates of zero have the null bucket."""
+    bucket = lambda rate: F.when(
+        F.col(rate) > 0, F.ceil(F.log(F.col(rate)) / F.lit(math.log(BUCKET_STEP))).cast("int")
+    )
+    each = F.explode(F.array(*[F.struct(F.lit(r).alias("rate"), bucket(r).alias("bucket")) for r in RATES]))
+    return measured.select("lang", "source", each.alias("_r")).groupBy(
+        "lang", "source", F.col("_r.rate").alias("rate"), F.col("_r.bucket").alias("bucket")
+    ).agg(F.count("*").alias("n"))
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """The highest ordinary rate of each language and source, from quantile sketches."""
-    passed = measured.where(~F.col("base_failed"))
-    sketches = passed.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(r).alias(r) for r in RATES])
-    at = lambda rate, rank: F.kll_sketch_get_quantile_double(rate, F.lit(rank))
-    return sketches.select(
-        F.col("lang").alias("_lang"),
-        F.col("source").alias("_source"),
-        *[
-            (at(r, 0.75) + FENCE * F.greatest(at(r, 0.75) - at(r, 0.5), F.lit(least))).alias(f"_most_{r}")
-            for r, least in RATES.items()
-        ],
+    group = Window.partitionBy("lang", "source", "rate")
+    upto = group.orderBy(F.col("bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = rate_sketches(measured.where(~F.col("base_failed"))).select(
+        "lang", "source", "rate",
+        F.coalesce(F.pow(F.lit(BUCKET_STEP), "bucket"), F.lit(0.0)).alias("value"),
+        (F.sum("n").over(upto) / F.sum("n").over(group)).alias("share"),
     )
+    at = lambda rate, share: F.min(F.when((F.col("rate") == rate) & (F.col("share") >= share), F.col("value")))
+    return ranked.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(*[
+        (at(r, 0.75) + FENCE * F.greatest(at(r, 0.75) - at(r, 0.5), F.lit(least))).alias(f"_most_{r}")
+        for r, least in RATES.items()
+    ])
 
 
 def judge(measured: DataFrame) -> DataFrame:
