@@ -7,8 +7,8 @@ all three are interchangeable, since they also share the price.  A line's change
 line, equal price, null price or a null price before it).
 
 The previous line is found with :func:`tezgah.operators.ordered.previous_value`, which
-splits each product's history into day chunks of the order-date text so that a hot
-product is windowed by many tasks.
+splits each product's history into chunks of an hour so that a hot product is windowed by
+many tasks.
 
 Duplicated catalogue keys repeat each line once per catalogue row.  The repeats sit
 next to each other in the order with the same price, so only the first copy can be a
@@ -32,14 +32,16 @@ NO_CHANGE = "no_change"
 
 HISTORY_ORDER = ("order_date", "order_id", "price")
 
-# Length of the order-date prefix that cuts a history into chunks: 10 characters of
-# ``yyyy-MM-ddTHH:mm:ss`` is one day.
-CHUNK_CHARS = 10
+# Lengths of the prefixes that cut a history into chunks: 13 characters of
+# ``yyyy-MM-ddTHH:mm:ss`` are one hour.  Lines without a date are cut by order id.
+DATE_CHARS = 13
+ORDER_ID_CHARS = 10
 
 
-def history_chunk(chars: int = CHUNK_CHARS) -> Column:
-    """A prefix of the order date: it never decreases along the history order."""
-    return F.substring(F.coalesce(F.col("order_date"), F.lit("")), 1, chars)
+def history_chunk() -> Column:
+    """A text that never decreases along the history order."""
+    undated = F.concat(F.lit("0"), F.substring(F.coalesce("order_id", F.lit("")), 1, ORDER_ID_CHARS))
+    return F.coalesce(F.concat(F.lit("1"), F.substring("order_date", 1, DATE_CHARS)), undated)
 
 
 def change_label(price: str = "price", previous: str = "previous_price") -> Column:
@@ -50,9 +52,7 @@ def change_label(price: str = "price", previous: str = "previous_price") -> Colu
     )
 
 
-def labelled_lines(
-    lines: DataFrame, keys: tuple[str, ...] = ("product_id",), chunk_chars: int = CHUNK_CHARS
-) -> DataFrame:
+def labelled_lines(lines: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Add ``previous_price`` and ``change`` to Created lines, history per ``keys``."""
     created = lines.where(st.is_created())
     with_previous = previous_value(
@@ -60,7 +60,7 @@ def labelled_lines(
         keys=keys,
         order=HISTORY_ORDER,
         value="price",
-        chunk=history_chunk(chunk_chars),
+        chunk=history_chunk(),
         out="previous_price",
     )
     return with_previous.withColumn("change", change_label())

@@ -11,7 +11,8 @@ stream of them is processed in micro-batches with ``foreachBatch``; batch ``n``:
    the anti-join reads only the days present in the batch, however late the record;
 3. writes the new lines to ``clean/batch_id=n/attempt=a`` and, when asked, the
    catalogue-joined lines to ``enriched/batch_id=n/attempt=a``;
-4. brings the requested result tables up to date through :mod:`tezgah.plans.incremental`;
+4. adds the new lines to the requested result tables (:mod:`tezgah.plans.totals`,
+   :mod:`tezgah.plans.stored_prices`);
 5. commits the batch in the commit log (:mod:`tezgah.plans.commit_log`).
 
 Nothing is overwritten or deleted.  Readers see, per batch, its latest committed
@@ -39,8 +40,9 @@ from pyspark.sql.types import (
 from tezgah import schemas
 from tezgah.functions import dates
 from tezgah.operators import enrich
-from tezgah.plans import incremental, totals
+from tezgah.plans import totals
 from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
+from tezgah.plans.stored_prices import StoredPriceChanges
 from tezgah.sources.feed import with_parsed_payload
 
 CLEAN_COLUMNS = ("record_id", "received_at", *schemas.ORDER_LINE_FIELDS)
@@ -116,7 +118,6 @@ class FeedPipeline:
         root: str,
         products: DataFrame | None = None,
         outputs: Sequence[str] = (),
-        buckets: int = incremental.DEFAULT_BUCKETS,
     ):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
@@ -131,13 +132,12 @@ class FeedPipeline:
         self.quarantine_path = os.path.join(root, "quarantine")
         self.enriched_path = os.path.join(root, "enriched")
         builders = {
-            "price_changes": lambda: incremental.price_changes_table(spark, root, buckets),
+            "price_changes": lambda: StoredPriceChanges(spark, root, products),
             "product_summary": lambda: totals.product_summary_table(spark, root, products),
             "daily_product_sales": lambda: totals.daily_sales_table(spark, root, products),
             "location_sales": lambda: totals.location_sales_table(spark, root),
         }
         self.tables = {name: builders[name]() for name in self.outputs if name in builders}
-        self.store = incremental.LineStore(spark, root, buckets)
         self.log = CommitLog(spark, root)
 
     def _batch_path(self, base: str, batch_id: int, attempt: str) -> str:
@@ -192,9 +192,8 @@ class FeedPipeline:
         if "enriched" in self.outputs:
             enriched_batch = enrich.enrich_orders(lines, self.products, keep=("record_id",))
             enriched_batch.write.parquet(self._batch_path(self.enriched_path, batch_id, attempt))
-        incremental.apply_batch(
-            self.store, list(self.tables.values()), self.products, lines.select(*schemas.ORDER_LINE_FIELDS), batch_id
-        )
+        for table in self.tables.values():
+            table.add(lines.select(*schemas.ORDER_LINE_FIELDS), batch_id)
         # The batch counts once everything it feeds has been written.
         self.log.commit("clean", attempt, batch_id=batch_id)
 
