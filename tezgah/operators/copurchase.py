@@ -3,6 +3,9 @@
 A basket is the set of distinct products of an order's Created lines.  Baskets are
 de-duplicated before anything is paired, so repeated lines never inflate a pair, and
 pairs are counted with partial aggregation.
+
+A very large basket has more pairs than one task can form.  Its products are dealt into parts,
+and every pair of parts is a cell of its own that any task can take.
 """
 
 from __future__ import annotations
@@ -12,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tezgah.functions import status as st
 from tezgah.operators.components import connected_components
+from tezgah.session import stored
 
 DEFAULT_MIN_ORDERS = 2
+# Products in a part of a basket, on average: a cell forms up to a million pairs.
+PART_PRODUCTS = 1000
 
 
 def baskets(order_lines: DataFrame) -> DataFrame:
@@ -27,16 +33,35 @@ def baskets(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def co_purchase_pairs(order_lines: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS) -> DataFrame:
+def basket_cells(items: DataFrame, part_products: int = PART_PRODUCTS) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join that pairs the products of every basket.
+
+    A product of part p is ``product_a`` in all cells of row p and ``product_b`` in all cells
+    of column p, so two products meet as (a, b) in exactly one cell of
+    ``(order_id, row, col)``.  Baskets of up to ``part_products`` products have one cell.
+    """
+    large = items.groupBy("order_id").agg(F.count("*").alias("n")).where(F.col("n") > part_products)
+    parts = F.coalesce(F.ceil(F.col("n") / part_products), F.lit(1)).cast("int")
+    dealt = items.join(large, "order_id", "left").select(
+        "order_id", "product_id", F.pmod(F.xxhash64("product_id"), parts).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+    )
+    side = lambda name, row, col: dealt.select(
+        "order_id", F.col(row).alias("row"), F.col(col).alias("col"), F.col("product_id").alias(name)
+    )
+    return side("product_a", "part", "other"), side("product_b", "other", "part")
+
+
+def co_purchase_pairs(
+    order_lines: DataFrame, min_orders: int = DEFAULT_MIN_ORDERS, part_products: int = PART_PRODUCTS
+) -> DataFrame:
     """Unordered product pairs (``product_a < product_b``) found together in at least
     ``min_orders`` baskets, with that number of baskets."""
-    items = baskets(order_lines)
+    items = stored(baskets(order_lines), "baskets")
     # A product in fewer baskets can't be in a pair that counts.
     common = items.groupBy("product_id").count().where(F.col("count") >= min_orders)
-    items = items.join(common, "product_id", "left_semi")
-    left = items.select("order_id", F.col("product_id").alias("product_a"))
-    right = items.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
+    left, right = basket_cells(items.join(common, "product_id", "left_semi"), part_products)
+    pairs = left.join(right, ["order_id", "row", "col"]).where(F.col("product_a") < F.col("product_b"))
     return (
         pairs.groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
