@@ -12,7 +12,7 @@ stream of them is processed in micro-batches with ``foreachBatch``; batch ``n``:
 3. writes the new lines to ``clean/batch_id=n/attempt=a`` and, when asked, the
    catalogue-joined lines to ``enriched/batch_id=n/attempt=a``;
 4. adds the new lines to the requested result tables (:mod:`tezgah.plans.totals`,
-   :mod:`tezgah.plans.stored_prices`);
+   :mod:`tezgah.plans.stored_prices`, :mod:`tezgah.plans.stored_lines`);
 5. commits the batch in the commit log (:mod:`tezgah.plans.commit_log`).
 
 Nothing is overwritten or deleted.  Readers see, per batch, its latest committed
@@ -42,12 +42,13 @@ from tezgah.functions import dates
 from tezgah.operators import enrich
 from tezgah.plans import totals
 from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
+from tezgah.plans.stored_lines import StoredLines
 from tezgah.plans.stored_prices import StoredPriceChanges
 from tezgah.sources.feed import with_parsed_payload
 
 CLEAN_COLUMNS = ("record_id", "received_at", *schemas.ORDER_LINE_FIELDS)
 
-OUTPUTS = ("enriched", "price_changes", "product_summary", "daily_product_sales", "location_sales")
+OUTPUTS = ("enriched", "price_changes", "product_summary", "daily_product_sales", "location_sales", "order_lines")
 
 # Lines whose order date holds no real calendar day share this many partitions.
 UNDATED_PARTITIONS = 16
@@ -122,7 +123,7 @@ class FeedPipeline:
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
-        if set(outputs) - {"location_sales"} and products is None:
+        if set(outputs) - {"location_sales", "order_lines"} and products is None:
             raise ValueError("derived outputs need the product catalogue")
         self.spark = spark
         self.root = root
@@ -136,6 +137,7 @@ class FeedPipeline:
             "product_summary": lambda: totals.product_summary_table(spark, root, products),
             "daily_product_sales": lambda: totals.daily_sales_table(spark, root, products),
             "location_sales": lambda: totals.location_sales_table(spark, root),
+            "order_lines": lambda: StoredLines(spark, root),
         }
         self.tables = {name: builders[name]() for name in self.outputs if name in builders}
         self.log = CommitLog(spark, root)
