@@ -3,9 +3,9 @@
 A long string of letters and digits is read in the smallest alphabet that holds it, from
 hex to base 64.  Three tests then ask whether its symbols look drawn at random: their
 frequencies (chi-squared), their runs above and below the middle of the alphabet, and the
-correlation of neighbours.  Words and identifiers fail clearly.  What counts as failing is
-settled per length class with the Benjamini-Hochberg procedure over the whole corpus, since
-longer strings give the tests more to see; the strings that don't fail are reported.
+correlation of neighbours.  Words and identifiers mostly fail.  How well a string must pass to
+be reported is settled per length class over the whole corpus, since longer strings give the
+tests more to see: the share of false alarms among the reported ones is estimated and bounded.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ MIN_ASSIGNED = 6
 
 #: Strings worth testing: shorter ones tell the tests too little.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{24,}")
-#: Share of random strings among those dismissed, at most.
+#: Share of strings that aren't random among those reported, at most.
 FALSE_DISCOVERIES = 0.05
 #: Letters from the commonest in texts to the rarest: random keys use all alike, whereas words
 #: crowd into the first part of an alphabet in this order.
@@ -60,6 +60,8 @@ _CODES["base 64"] |= {"-": 62, "_": 63}
 
 #: Steps of -log10(p) in which the corpus is counted, and the last of them.
 STEPS_PER_POWER, LAST_STEP = 10, 400
+#: Steps of large p-values (above one half), which few strings reach unless they are random.
+LARGE_P_STEPS = 3
 
 SPAN = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("kind", T.StringType()),
@@ -109,11 +111,15 @@ def randomness(text: str) -> float:
 
 
 def candidate_spans(text: str, known: list[tuple[int, int, str]]) -> list[dict]:
-    """Long strings outside known spans with the outcome of the tests."""
+    """Long strings outside known spans, which are sorted by start, with the outcome of the tests."""
     out = []
+    passed, reach = 0, -1  # known spans that start before the string's end, and where they reach to
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if any(a < end and start < b for a, b, _ in known):
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][1])
+            passed += 1
+        if start < reach:
             continue
         p = randomness(m[0])
         step = LAST_STEP if p <= 0 else min(LAST_STEP, int(-math.log10(p) * STEPS_PER_POWER))
@@ -124,21 +130,31 @@ def candidate_spans(text: str, known: list[tuple[int, int, str]]) -> list[dict]:
 def dismissed_from(candidates: DataFrame) -> list[tuple[int, int]]:
     """Per length class, the step from which strings are dismissed as not random.
 
-    Benjamini-Hochberg on counts: what reaches the driver is at most 400 counts for each of
-    a few dozen length classes, however large the corpus is.
+    What reaches the driver is at most 400 counts for each of a few dozen length classes,
+    however large the corpus is.
     """
     counts: dict[int, dict[int, int]] = {}
     for row in candidates.groupBy("length_class", "step").count().collect():
         counts.setdefault(row["length_class"], {})[row["step"]] = row["count"]
-    limits = []
-    for length_class, by_step in counts.items():
-        total, so_far, limit = sum(by_step.values()), 0, LAST_STEP + 1
-        for step in sorted(by_step, reverse=True):
-            so_far += by_step[step]
-            if 10 ** (-step / STEPS_PER_POWER) <= FALSE_DISCOVERIES * so_far / total:
-                limit = step
-        limits.append((length_class, limit))
-    return limits
+    return [(length_class, first_dismissed(by_step)) for length_class, by_step in counts.items()]
+
+
+def first_dismissed(by_step: dict[int, int]) -> int:
+    """The step from which one length class is dismissed, given the strings at each step.
+
+    Random strings have evenly spread p-values, while others crowd at the small ones.  So the
+    strings with large p-values tell how many are random, and thereby how many random ones any
+    limit lets through; the rest of what it lets through are false alarms.
+    """
+    large = sum(n for step, n in by_step.items() if step < LARGE_P_STEPS)
+    random = (large + 1) / (1 - 10 ** (-LARGE_P_STEPS / STEPS_PER_POWER))
+    reported, limit = 0, 0
+    for step in range(LAST_STEP + 1):
+        reported += by_step.get(step, 0)
+        expected = random * (1 - 10 ** (-(step + 1) / STEPS_PER_POWER))
+        if reported - expected <= FALSE_DISCOVERIES * reported:
+            limit = step + 1
+    return limit
 
 
 def find_secrets(docs: DataFrame, drop_text: bool = False) -> DataFrame:
