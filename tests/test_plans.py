@@ -47,3 +47,9 @@ def test_status_filter_and_pruning_reach_the_scan(spark):
 def test_summary_reads_the_fact_table_once(spark):
     plan = _plan(q.product_summary(spark, data_folder("sf0.001")))
     assert plan.count("order_lines.parquet") == 1
+
+
+def test_each_payload_is_parsed_once(spark):
+    for query in (q.late_arrivals, q.read_order_lines, q.quarantine_feed_records):
+        plan = query(spark, data_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
