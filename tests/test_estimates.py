@@ -87,3 +87,13 @@ def test_products_first_sold_on_the_latest_day_have_a_forecast(spark):
     old = lambda rows: {r.forecast_date: r.forecast_units for r in rows if r.product_id == "old"}
     # Sums of fractions depend on the order of the rows in their last digits.
     assert old(found) == pytest.approx(old(earlier), rel=1e-12)
+
+
+def test_distinct_buyers_of_few_are_exact(spark):
+    rows = spark.range(201).selectExpr("id AS n", "explode(sequence(0, id)) AS buyer", "explode(array(1, 2)) AS copy")
+    lines = rows.selectExpr(
+        "concat('p', n) AS product_id", "if(buyer = 0, '', concat('c', n, '-', buyer)) AS customer_id", "'Created' AS status"
+    )
+    products = spark.range(201).selectExpr("concat('p', id) AS productid")
+    found = approx.approx_distinct_buyers(lines, products).collect()
+    assert {r.product_id: r.buyers_estimate for r in found} == {f"p{n}": n + 1 for n in range(201)}

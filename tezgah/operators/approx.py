@@ -1,12 +1,14 @@
 """Approximate aggregates: distinct buyers per product and price quantiles per category.
 
-Both use mergeable sketches (HyperLogLog++ and Greenwald-Khanna summaries), so every
+Both use mergeable sketches (HyperLogLog and Greenwald-Khanna summaries), so every
 task aggregates its share of the lines before the shuffle and a hot product or
 category costs no more than any other group.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,20 @@ def approx_distinct_buyers(
     """Per catalogue product, an estimate of the distinct customers of its Created lines.
 
     Repeated catalogue rows repeat lines but add no customers, so a semi-join suffices.
+    A product's sketch grows with its customers, so the many products that few have bought
+    take little memory.
     """
+    # A sketch of 2^k registers has a relative standard deviation of 1.04 / sqrt(2^k).
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     lines = order_lines.where(
         st.is_created() & F.col("product_id").isNotNull() & F.col("customer_id").isNotNull()
     )
+    # Hashes, as a sketch leaves out empty texts.
+    buyers = F.hll_sketch_agg(F.xxhash64("customer_id"), registers)
     return (
         in_catalogue(lines, products)
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(buyers).alias("buyers_estimate"))
     )
 
 
