@@ -1,6 +1,7 @@
 """Feed streams over small landed records that the tests make up."""
 
 import datetime
+import glob
 import json
 import os
 
@@ -55,3 +56,16 @@ def test_malformed_dates_share_a_few_partitions(spark, scratch):
     days = spark.read.parquet(pipeline.clean_path).select("day").distinct().count()
     assert days <= UNDATED_PARTITIONS + 1
     assert pipeline.table("daily_product_sales").count() > 0
+
+
+def test_a_batch_writes_one_file_for_a_small_day(spark, scratch):
+    # Order lines made up for this test: 300 on each of three days.
+    payload = """to_json(named_struct('order_id', cast(id AS string), 'status', 'Created',
+                 'order_date', concat('2026-07-0', 1 + id % 3, 'T10:00:00')))"""
+    records = spark.range(0, 900, 1, 8).selectExpr(
+        "id AS record_id", "'made-up.jsonl' AS source_file", "timestamp'2026-07-04' AS received_at", f"{payload} AS payload"
+    )
+    pipeline = FeedPipeline(spark, scratch)
+    pipeline.process_batch(records, 0)
+    assert pipeline.clean_lines().count() == 900
+    assert len(glob.glob(f"{scratch}/clean/**/*.parquet", recursive=True)) == 3

@@ -184,9 +184,10 @@ class FeedPipeline:
             new_lines = (
                 firsts.join(stored, ["day", "payload_sha"], "left_anti") if stored is not None else firsts
             )
-            new_lines.select(*CLEAN_COLUMNS, "payload_sha", "day").write.partitionBy("day").parquet(
-                clean_batch
-            )
+            # Without rebalancing, every task would write a file for nearly every day.
+            new_lines.select(*CLEAN_COLUMNS, "payload_sha", "day").hint(
+                "rebalance", F.col("day")
+            ).write.partitionBy("day").parquet(clean_batch)
         finally:
             firsts.unpersist()
 
