@@ -1,8 +1,10 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import SCHEMA, odd_documents
@@ -94,3 +96,18 @@ def test_empty_table_and_nothing_to_learn_from(spark):
     got = {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in pm.score_texts(docs, "learn").collect()}
     assert got[1] == pytest.approx((2, 0, 0, -3 * math.log10(256)))
     assert got[2] == pytest.approx((1, 0, 0, -math.log10(256)))
+
+
+def test_a_block_is_taken_apart_in_slices(monkeypatch):
+    monkeypatch.setattr(pm, "SLICE_BYTES", 100_000)
+    text = "river stone lamp " * 300
+    block = pa.table({"text": [text] * 1000, "_learn": [True] * 1000, "_block": [0] * 1000})
+    tracemalloc.start()
+    found = pm.contents(block, 4)
+    values = found.set_column(found.schema.get_field_index("n"), "value", found["n"].cast("double"))
+    sizes, known, *_ = pm.scores(block, values, 4, 1000, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(text) * 1000
+    assert (sizes.tolist(), known.tolist()) == ([901] * 1000, [901] * 1000)
+    assert dict(zip(found["word"].to_pylist(), found["n"].to_pylist()))[b"lamp"] == 300_000

@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tezgah.llm.tables import read
+from tezgah.llm.tables import by_bytes, read
 from tezgah.session import stored
 
 #: Bytes of the longest contexts.
 ORDER = 4
-#: Bytes of text that are scored together.
+#: Bytes of text that are scored together, and bytes of it that are taken apart at a time: a
+#: number for each byte takes eight times the memory of the text.
 BLOCK_BYTES = 12 << 20
+SLICE_BYTES = 2 << 20
 #: Stands before and after each text; UTF-8 never uses this byte.
 EDGE = b"\xff"
 #: What the word model adds to each count.
@@ -78,8 +80,8 @@ def words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pa.array(found, pa.binary()).dictionary_encode(), np.array(begins)
 
 
-def texts_of(table: pa.Table) -> list[bytes]:
-    return [t.encode() for t in table["text"].to_pylist()]
+def texts_of(part: pa.RecordBatch) -> list[bytes]:
+    return [t.encode() for t in part["text"].to_pylist()]
 
 
 class Level:
@@ -153,6 +155,56 @@ def prices(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_coun
     return found
 
 
+def contents(table: pa.Table, order: int) -> pa.Table:
+    """The distinct byte strings and words of a block, and how often each is in the texts to learn from."""
+    strings, counts, known = [], [], []
+    for part in by_bytes(table.to_batches(), "text", SLICE_BYTES):
+        texts, learnt = texts_of(part), pc.fill_null(part["_learn"], False).to_numpy(zero_copy_only=False)
+        found, begins = byte_strings(texts, order)
+        found <<= 1
+        found |= np.repeat(learnt, np.diff([*begins, len(found)]))
+        found.sort()
+        first = np.append(0, 1 + np.flatnonzero((found[1:] ^ found[:-1]) > 1))
+        counts.append(np.add.reduceat(found & 1, first))
+        strings.append(found[first] >> 1)
+        coded, begins = words(texts)
+        found = coded.indices.to_numpy()
+        times = np.bincount(found, np.repeat(learnt, np.diff([*begins, len(found)]))).astype(np.int64)
+        known.append(pa.table({"word": coded.dictionary, "n": times}))
+    held, times = summed(np.concatenate(strings), np.concatenate(counts))
+    named = pa.concat_tables(known).group_by("word", use_threads=False).aggregate([("n", "sum")]).combine_chunks()
+    pa.default_memory_pool().release_unused()
+    return pa.table({
+        "_block": np.full(len(held) + len(named), table["_block"][0].as_py()),
+        "string": pa.concat_arrays([pa.array(held), pa.nulls(len(named), pa.int64())]),
+        "word": pa.chunked_array([pa.nulls(len(held), pa.binary()), *named["word"].chunks]),
+        "n": np.concatenate([times, named["n_sum"].to_numpy()]),
+    })
+
+
+def scores(table: pa.Table, answered: pa.Table, order: int, learnt: int, distinct: int) -> list[np.ndarray]:
+    """The columns of :data:`RESULTS` for the texts of a block, from the values of its strings and words."""
+    of = {}
+    for kind in ("string", "word"):
+        asked = answered[kind].is_valid()
+        of[kind] = answered[kind].filter(asked).combine_chunks(), answered["value"].filter(asked).to_numpy()
+    found = []
+    for part in by_bytes(table.to_batches(), "text", SLICE_BYTES):
+        texts = texts_of(part)
+        strings, begins = byte_strings(texts, order)
+        keys, values = of["string"]
+        score = np.add.reduceat(values[pc.index_in(pa.array(strings), keys).to_numpy()], begins)
+        coded, begins = words(texts)
+        keys, values = of["word"]
+        counts = values[pc.index_in(coded.dictionary, keys).to_numpy()][coded.indices.to_numpy()]
+        base = np.log10((counts + SMOOTHING) / (learnt + SMOOTHING * (distinct + 1)))
+        known = np.add.reduceat((counts > 0).astype(np.int64), begins)
+        sizes = np.diff([*begins, len(counts)])
+        found.append((sizes, known, np.full(len(texts), learnt), np.add.reduceat(base, begins), score))
+    pa.default_memory_pool().release_unused()
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 def score_texts(docs: DataFrame, learn: str, order: int = ORDER) -> DataFrame:
     """Replace ``text`` by what two language models say about it.
 
@@ -174,28 +226,9 @@ def score_texts(docs: DataFrame, learn: str, order: int = ORDER) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + total // BLOCK_BYTES)).alias("_block")
     blocks = docs.select(block, text.alias("text"), *kept)
 
-    def contents(table: pa.Table) -> pa.Table:
-        texts, learnt = texts_of(table), pc.fill_null(table["_learn"], False).to_numpy()
-        strings, begins = byte_strings(texts, order)
-        strings <<= 1
-        strings |= np.repeat(learnt, np.diff([*begins, len(strings)]))
-        strings.sort()
-        first = np.append(0, 1 + np.flatnonzero((strings[1:] ^ strings[:-1]) > 1))
-        counts = np.add.reduceat(strings & 1, first)
-        strings = strings[first] >> 1
-        coded, begins = words(texts)
-        found = coded.indices.to_numpy()
-        times = np.bincount(found, np.repeat(learnt, np.diff([*begins, len(found)]))).astype(np.int64)
-        return pa.table({
-            "_block": np.full(len(strings) + len(times), table["_block"][0].as_py()),
-            "string": pa.concat_arrays([pa.array(strings), pa.nulls(len(times), pa.int64())]),
-            "word": pa.concat_arrays([pa.nulls(len(strings), pa.binary()), coded.dictionary]),
-            "n": np.concatenate([counts, times]),
-        })
-
     asked = stored(
         blocks.select("_block", "text", F.col(learn).alias("_learn")).groupBy("_block")
-        .applyInArrow(contents, "_block long, string long, word binary, n long"),
+        .applyInArrow(lambda table: contents(table, order), "_block long, string long, word binary, n long"),
         "asked",
     )
     strings = asked.where("string is not null").groupBy("string").agg(F.sum("n").alias("n"))
@@ -222,19 +255,7 @@ def score_texts(docs: DataFrame, learn: str, order: int = ORDER) -> DataFrame:
     schema = T.StructType([f for f in blocks.schema if f.name in kept] + list(RESULTS))
 
     def score(table: pa.Table, answered: pa.Table) -> pa.Table:
-        texts = texts_of(table)
-        of_strings = answered.filter(pc.field("string").is_valid())
-        strings, begins = byte_strings(texts, order)
-        at = pc.index_in(pa.array(strings), of_strings["string"].combine_chunks()).to_numpy()
-        scores = np.add.reduceat(of_strings["value"].to_numpy()[at], begins)
-        of_words = answered.filter(pc.field("word").is_valid())
-        coded, begins = words(texts)
-        at = pc.index_in(coded.dictionary, of_words["word"].combine_chunks()).to_numpy()
-        counts = of_words["value"].to_numpy()[at][coded.indices.to_numpy()]
-        base = np.log10((counts + SMOOTHING) / (learnt + SMOOTHING * (distinct + 1)))
-        sizes = np.diff([*begins, len(counts)])
-        known = np.add.reduceat((counts > 0).astype(np.int64), begins)
-        results = [sizes, known, np.full(len(texts), learnt), np.add.reduceat(base, begins), scores]
+        results = scores(table, answered, order, learnt, distinct)
         return pa.table(
             [table[c] for c in kept] + [pa.array(x) for x in results], names=[f.name for f in schema]
         )
