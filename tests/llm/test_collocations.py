@@ -1,8 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import SCHEMA, odd_documents
@@ -85,5 +87,25 @@ def test_quicksort_yields_the_sizes_of_frequent_prefixes():
     assert got == {k: n for k, n in expected.items() if n >= (1, 300, 60)[len(k) - 1] and (len(k) < 3 or expected[k[:2]] >= 300)}
 
 
+def test_few_words_are_python_objects_at_a_time():
+    texts = ["river stone lamp " * 100] * 2000
+    tracemalloc.start()
+    words, columns = c.suffixes(texts, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words.tolist() == [b".", b"lamp", b"river", b"stone"]
+    assert columns.shape == (4, 602_000)
+    assert peak < 60 * columns.shape[1]
+
+
+def test_packs_hold_each_distinct_suffix_once():
+    texts = ["river stone lamp. garden river stone"]
+    (pack,) = [p for p in c.packs_of("en", texts, 4, 1) if p["length"][0].as_py() == 4]
+    words, columns, counts = c.unpack(pa.Table.from_batches([pack]), 4)
+    found = sorted(tuple(words[i].as_py() for i in column if i >= 0) for column in columns.T.tolist())
+    assert found == [(b"garden", b"river", b"stone"), (b"river", b"stone"), (b"river", b"stone", b"lamp"), (b"stone", b"lamp")]
+    assert counts.tolist() == [1] * 4
+
+
 def test_empty_table(spark):
     assert c.collocations(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -36,6 +36,8 @@ UNKNOWN_LANGUAGE = "und"
 #: Bytes of text whose suffixes are packed together, and bytes of text for each route.
 SLICE_BYTES = 6 << 20
 ROUTE_BYTES = 8 << 20
+#: Words that are held as Python objects at a time; these take ten times the memory of the text.
+LISTED_WORDS = 50_000
 #: Suffixes that one task sorts at most, and how many it sorts at a time.
 TASK_SUFFIXES = 4_000_000
 SORT_SUFFIXES = 100_000
@@ -53,19 +55,24 @@ def suffixes(texts: list[str], longest: int) -> tuple[np.ndarray, np.ndarray]:
 
     A place of -1 stands behind the end of a piece.
     """
+    held: list[pa.Array] = []
     tokens: list[bytes] = []
     for text in texts:
         tokens += text.encode().translate(_PLAIN).replace(b".", b" . ").split()
         tokens.append(b".")
-    coded = pa.array(tokens, pa.binary()).dictionary_encode()
+        if len(tokens) > LISTED_WORDS:
+            held.append(pa.array(tokens, pa.binary()))
+            tokens = []
+    coded = pa.concat_arrays([*held, pa.array(tokens, pa.binary())]).dictionary_encode()
+    del held, tokens
     order = pc.sort_indices(coded.dictionary).to_numpy()
     places = np.empty(len(order), np.int32)
     places[order] = np.arange(len(order))
     places[coded.dictionary.index(pa.scalar(b".", pa.binary())).as_py()] = -1
     codes = places[coded.indices.to_numpy()]
-    columns = [codes]
+    columns, end = [codes], np.int32(-1)
     for _ in range(longest - 1):
-        columns.append(np.where(codes < 0, -1, np.append(columns[-1][1:], -1)))
+        columns.append(np.where(codes < 0, end, np.append(columns[-1][1:], end)))
     return coded.dictionary.to_numpy(zero_copy_only=False)[order], np.stack(columns)
 
 
@@ -73,6 +80,8 @@ def distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct suffixes and how often each occurs."""
     names = [str(i) for i in range(len(columns))]
     found = pa.table(list(columns), names=names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    # Arrow keeps the memory of its hash tables otherwise, beside all that follows.
+    pa.default_memory_pool().release_unused()
     return np.stack([found[n].to_numpy() for n in names]), found["count_all"].to_numpy()
 
 
@@ -128,6 +137,7 @@ def unpack(table: pa.Table, length: int) -> tuple[pa.Array, np.ndarray, np.ndarr
         words.append(pa.array(zstandard.decompress(listed.as_buffer()).split(b"\n"), pa.binary()))
         parts.append(from_bytes(zstandard.decompress(codes.as_buffer())).reshape(length + 1, -1))
     coded = pa.concat_arrays(words).dictionary_encode()
+    pa.default_memory_pool().release_unused()
     starts = np.cumsum([0, *map(len, words)])
     for start, end, part in zip(starts, starts[1:], parts):
         numbers = np.append(coded.indices[start:end].to_numpy(), np.int32(-1))
