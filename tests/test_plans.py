@@ -53,3 +53,8 @@ def test_each_payload_is_parsed_once(spark):
     for query in (q.late_arrivals, q.read_order_lines, q.quarantine_feed_records):
         plan = query(spark, data_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1
+
+
+def test_quarantine_takes_no_fields_out_of_payloads(spark):
+    plan = q.quarantine_feed_records(spark, data_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.customer_id" not in plan

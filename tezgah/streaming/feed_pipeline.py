@@ -44,7 +44,7 @@ from tezgah.plans import totals
 from tezgah.plans.commit_log import CommitLog, committed_rows, new_attempt
 from tezgah.plans.stored_lines import StoredLines
 from tezgah.plans.stored_prices import StoredPriceChanges
-from tezgah.sources.feed import with_parsed_payload
+from tezgah.sources.feed import quarantine_feed_records, with_parsed_payload
 
 CLEAN_COLUMNS = ("record_id", "received_at", *schemas.ORDER_LINE_FIELDS)
 
@@ -161,13 +161,10 @@ class FeedPipeline:
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
-        parsed = with_parsed_payload(records)
-        parsed.where(F.col("reason").isNotNull()).select(
-            "record_id", "source_file", "received_at", "payload", "reason"
-        ).write.parquet(self._batch_path(self.quarantine_path, batch_id, attempt))
+        quarantine_feed_records(records).write.parquet(self._batch_path(self.quarantine_path, batch_id, attempt))
         self.log.commit("quarantine", attempt, batch_id=batch_id)
 
-        readable = parsed.where(F.col("reason").isNull()).withColumn(
+        readable = with_parsed_payload(records).where(F.col("reason").isNull()).withColumn(
             "payload_sha", F.sha2(F.col("payload"), 256)
         )
         firsts = (
